@@ -286,3 +286,66 @@ def ingest_credit_csv(spark: SparkSession, paths, out: str, schema: StructType =
     malformed = table.where(F.col("line_kind") == "malformed").count()
     report("credit_csv_ingest", malformed_lines_dropped=malformed, seconds=round(time.time() - started, 3))
     return table.where(F.col("line_kind") == "row").select("file_name", "line_no", *schema.names)
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (as views under their own names)
+# that state the exact result of the jobs above; the tests compare them.
+
+
+def _hash_bucket_sql(seed: str, key: str = "application_id") -> str:
+    return f"('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT"
+
+
+HASH_SPLIT_SQL = f"""
+SELECT application_id,
+       CASE WHEN {_hash_bucket_sql('5043')} % 10000 < 7000 THEN 'train' ELSE 'test' END AS split
+FROM (SELECT DISTINCT application_id FROM credit_applications)
+"""
+
+TRAINING_FOLDS_SQL = f"""
+SELECT application_id, CAST({_hash_bucket_sql('folds-1729')} % 5 AS INTEGER) AS fold
+FROM (SELECT DISTINCT application_id FROM credit_applications)
+WHERE {_hash_bucket_sql('5043')} % 10000 < 7000
+"""
+
+FEATURE_ARRAY_SQL = (
+    "SELECT application_id, ["
+    + ", ".join(f'CAST("{c}" AS DOUBLE)' for c in FEATURES)
+    + "] AS features, creditability FROM credit_applications WHERE "
+    + " AND ".join(f'"{c}" IS NOT NULL AND NOT isnan(CAST("{c}" AS DOUBLE))' for c in FEATURES)
+)
+
+LABEL_INDEX_SQL = """
+SELECT label_value, rows,
+       CAST(row_number() OVER (ORDER BY rows DESC, label_value) - 1 AS DOUBLE) AS label_index
+FROM (SELECT CAST(creditability AS VARCHAR) AS label_value, count(*) AS rows
+      FROM credit_applications WHERE creditability IS NOT NULL GROUP BY 1)
+"""
+
+FIRST_TEN_SQL = """
+SELECT application_id, creditability, balance, duration, amount
+FROM credit_applications ORDER BY application_id LIMIT 10
+"""
+
+
+def _typed_field_sql(i: int, name: str, integer: bool) -> tuple[str, str]:
+    raw = f"f[{i + 1}]"
+    pattern = "[+-]?[0-9]+" if integer else r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+    target = "INTEGER" if integer else "DOUBLE"
+    typed = f"CASE WHEN regexp_full_match({raw}, '{pattern}') THEN TRY_CAST({raw} AS {target}) END"
+    value = f"CASE WHEN {raw} = '' THEN NULL ELSE {typed} END AS \"{name}\""
+    ok = f"({raw} = '' OR ({typed}) IS NOT NULL)"
+    return value, ok
+
+
+_CREDIT_FIELDS = [_typed_field_sql(i, f.name, f.dataType.typeName() == "integer") for i, f in enumerate(CREDIT_SCHEMA.fields)]
+
+TYPED_CREDIT_LINES_SQL = f"""
+SELECT file_name, line_no, {", ".join(v for v, _ in _CREDIT_FIELDS)}
+FROM (SELECT file_name, line_no, line, string_split(line, ',') AS f FROM credit_csv_lines)
+WHERE line <> '{",".join(CREDIT_SCHEMA.names)}'
+  AND trim(line) <> ''
+  AND len(f) = {len(CREDIT_SCHEMA.fields)}
+  AND {" AND ".join(ok for _, ok in _CREDIT_FIELDS)}
+"""

@@ -81,3 +81,38 @@ def employee_request_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     append_records(seed, store)
     ingest_requests(parse_requests(requests(spark, data_dir)), store, quarantine)
     return spark.read.schema(STORE_COLUMNS).parquet(store)
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (as views under their own names)
+# that state the exact result of the jobs above; the tests compare them.
+
+RECORD_JSON_SQL = "SELECT id, CAST(json_object('id', id, 'name', name, 'title', title) AS VARCHAR) AS json FROM employees"
+
+_CHECKED_BODIES_SQL = """
+SELECT request_id, CASE WHEN json_valid(body) THEN body END AS j FROM employee_requests
+"""
+
+
+def _string_value_sql(key: str) -> str:
+    return f"CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.{key}') = 'VARCHAR' THEN j ->> '$.{key}' END"
+
+
+PARSED_REQUESTS_SQL = f"""
+SELECT request_id, {_string_value_sql('id')} AS id, {_string_value_sql('name')} AS name,
+       {_string_value_sql('title')} AS title,
+       coalesce(({_string_value_sql('id')}) IS NOT NULL AND ({_string_value_sql('name')}) IS NOT NULL
+         AND ({_string_value_sql('title')}) IS NOT NULL, false) AS valid
+FROM ({_CHECKED_BODIES_SQL})
+"""
+
+REQUESTED_RECORDS_SQL = f"""
+SELECT id, name, title FROM employees
+WHERE id IN (SELECT {_string_value_sql('id')} FROM ({_CHECKED_BODIES_SQL}))
+"""
+
+STORE_AFTER_APPEND_SQL = f"""
+SELECT id, name, title, 'store' AS origin, CAST(NULL AS BIGINT) AS request_id FROM employees
+UNION ALL
+SELECT id, name, title, 'request', request_id FROM ({PARSED_REQUESTS_SQL}) WHERE valid
+"""

@@ -30,6 +30,7 @@ from labelcraft.operators.text import (
 )
 from labelcraft.session import dataset_home, read_table, report
 from labelcraft.sources import model_store
+from labelcraft.sources.jsonl import HEADLINE_SCHEMA, scan_jsonl_glob
 
 KEY = "line_id"
 NUM_WORDS = 20_000
@@ -207,3 +208,98 @@ def text_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     row = exact_auc(scored, [], "label", "probability").first()
     report("text_classifier_scores", validation_auc=row["auc"] if row else None)
     return scored
+
+
+def ingest_headline_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Read every headlines JSON Lines file matching ``pattern`` with the
+    declared schema: ``file_name, line_no, article_link, headline,
+    is_sarcastic``."""
+    return scan_jsonl_glob(spark, pattern, HEADLINE_SCHEMA).select(
+        "file_name", "line_no", "article_link", "headline", "is_sarcastic"
+    )
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (as views under their own names)
+# that state the exact result of the jobs above; the tests compare them.
+# DuckDB's ``\s`` is ASCII only, so the Unicode white space characters are
+# listed: U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A,
+# U+2028, U+2029, U+202F, U+205F, U+3000.
+_WHITE_SPACE = r"\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+_TOKENS_SQL = f"regexp_extract_all(lower(headline), '[\\pL\\pN]+|[^\\pL\\pN{_WHITE_SPACE}]')"
+
+HEADLINE_TOKENS_SQL = f"SELECT line_id, {_TOKENS_SQL} AS tokens FROM headlines"
+
+PUNCTUATION_STRIPPED_SQL = """SELECT line_id, regexp_replace(headline, '[''",;:]', '', 'g') AS text FROM headlines"""
+
+_EXPLODED_SQL = f"""
+  SELECT line_id, unnest(tokens) AS token, unnest(range(len(tokens))) AS pos
+  FROM (SELECT line_id, {_TOKENS_SQL} AS tokens FROM headlines WHERE headline IS NOT NULL)
+"""
+
+TOKEN_FIRST_SEEN_SQL = f"""
+SELECT token, count(*) AS n, min(struct_pack(l := line_id, p := pos)).l AS first_line_id,
+       CAST(min(struct_pack(l := line_id, p := pos)).p AS INTEGER) AS first_pos
+FROM ({_EXPLODED_SQL}) GROUP BY token
+"""
+
+LONGEST_TOKEN_LIST_SQL = f"""
+SELECT CAST(max(len(tokens)) AS INTEGER) AS max_len, count(*) AS rows
+FROM (SELECT {_TOKENS_SQL} AS tokens FROM headlines WHERE headline IS NOT NULL)
+"""
+
+TOP_TOKENS_SQL = f"""
+SELECT token, CAST(token_id AS INTEGER) AS token_id, n FROM (
+  SELECT token, n, row_number() OVER (ORDER BY n DESC, first_line_id, first_pos) AS token_id
+  FROM ({TOKEN_FIRST_SEEN_SQL}))
+WHERE token_id <= 19999
+"""
+
+TOKEN_IDS_SQL = f"""
+SELECT t.line_id,
+       CAST(coalesce(list(v.token_id ORDER BY t.pos) FILTER (WHERE v.token_id IS NOT NULL), []) AS INTEGER[]) AS ids
+FROM (
+  SELECT line_id, unnest(tokens) AS token, unnest(range(len(tokens))) AS pos
+  FROM (SELECT line_id, {_TOKENS_SQL} AS tokens FROM headlines WHERE headline IS NOT NULL)
+  UNION ALL
+  SELECT line_id, NULL, NULL FROM headlines WHERE headline IS NOT NULL
+) t LEFT JOIN ({TOP_TOKENS_SQL}) v ON v.token = t.token
+GROUP BY t.line_id
+"""
+
+PADDED_TOKEN_IDS_SQL = f"""
+WITH s AS ({TOKEN_IDS_SQL}), n AS ({LONGEST_TOKEN_LIST_SQL})
+SELECT line_id,
+       CAST(CASE WHEN len(ids) >= n.max_len THEN ids[len(ids) - n.max_len + 1:]
+            ELSE list_concat(list_transform(range(n.max_len - len(ids)), lambda x: 0), ids) END AS INTEGER[]) AS padded
+FROM s, n
+"""
+
+
+def _without_words_sql(words_sql: str) -> str:
+    return f"""
+SELECT e.line_id,
+       CAST(coalesce(list(e.token ORDER BY e.pos) FILTER (WHERE e.token IS NOT NULL AND w.hit IS NULL), [])
+            AS VARCHAR[]) AS tokens
+FROM (
+  {_EXPLODED_SQL}
+  UNION ALL SELECT line_id, NULL, NULL FROM headlines WHERE headline IS NOT NULL
+) e LEFT JOIN ({words_sql}) w ON w.hit = e.token
+GROUP BY e.line_id
+"""
+
+
+WITHOUT_STOP_WORDS_SQL = _without_words_sql("SELECT DISTINCT word AS hit FROM stop_words")
+
+WITHOUT_ENTITY_NAMES_SQL = _without_words_sql("SELECT DISTINCT name AS hit FROM entity_names")
+
+LEMMATIZED_SQL = f"""
+SELECT e.line_id,
+       CAST(coalesce(list(coalesce(l.lemma, e.token) ORDER BY e.pos) FILTER (WHERE e.token IS NOT NULL), [])
+            AS VARCHAR[]) AS tokens
+FROM (
+  {_EXPLODED_SQL}
+  UNION ALL SELECT line_id, NULL, NULL FROM headlines WHERE headline IS NOT NULL
+) e LEFT JOIN lemma_forms l ON l.form = e.token
+GROUP BY e.line_id
+"""

@@ -30,6 +30,7 @@ from labelcraft.operators.tables import (
 )
 from labelcraft.session import dataset_home, read_table, report
 from labelcraft.sources import model_store
+from labelcraft.sources.csv import scan_csv_inferred
 
 KEY = "game_id"
 LABEL = "winner"
@@ -266,3 +267,80 @@ def match_outcome_auc(spark: SparkSession, data_dir: str, num_trees: int = 200,
     auc = exact_auc(scored, [], "label", "probability").first()["auc"]
     report(job, AUC=auc)
     return scored
+
+
+# Types the match files must keep whatever inference finds: the id is a
+# 64-bit integer and dates and times stay text until parsed.
+MATCH_CSV_OVERRIDES = {"game_id": "bigint", "date_of_game": "string", "time_of_game": "string"}
+
+
+def ingest_match_csv(spark: SparkSession, paths) -> DataFrame:
+    """Read match CSV files (header, inferred types, values kept exactly) with
+    the file each row came from as ``source_file``."""
+    return scan_csv_inferred(spark, paths, MATCH_CSV_OVERRIDES, file_name_col="source_file")
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (as views under their own names)
+# that state the exact result of the jobs above; the tests compare them.
+
+MATCH_ID_TEAMS_CITY_LABEL_SQL = "SELECT game_id, team_1, team_2, city_of_game, winner FROM match_records"
+
+CITY_RENAMED_SQL = "SELECT game_id, source_file, team_1, team_2, city_of_game AS city FROM match_records"
+
+TEST_ROWS_ALIGNED_SQL = (
+    "SELECT game_id, team_1, team_2, city_of_game, winner FROM match_records WHERE source_file = 'test.csv'"
+)
+
+SAFE_CASTS_SQL = """
+SELECT TRY_CAST(game_id AS DOUBLE) AS game_id_d, TRY_CAST(winner AS DOUBLE) AS label,
+       CAST(day AS VARCHAR) AS day_text, avg_humidity AS humidity
+FROM match_records
+"""
+
+COMPLETE_ROWS_SQL = """
+SELECT game_id, city_of_game, date_of_game, time_of_game, winner FROM match_records
+WHERE city_of_game IS NOT NULL AND date_of_game IS NOT NULL AND time_of_game IS NOT NULL AND winner IS NOT NULL
+"""
+
+TEAM_CITY_VALUES_SQL = """
+SELECT 'team' AS domain, team_1 AS value FROM match_records WHERE team_1 IS NOT NULL
+UNION SELECT 'team', team_2 FROM match_records WHERE team_2 IS NOT NULL
+UNION SELECT 'city', city_of_game FROM match_records WHERE city_of_game IS NOT NULL
+"""
+
+TEAM_CITY_DICTIONARY_SQL = f"""
+SELECT domain, value, CAST(row_number() OVER (PARTITION BY domain ORDER BY value) AS INTEGER) AS code
+FROM ({TEAM_CITY_VALUES_SQL})
+"""
+
+TEAM_CITY_CODES_SQL = f"""
+WITH d AS ({TEAM_CITY_DICTIONARY_SQL})
+SELECT m.game_id,
+       CASE WHEN m.team_1 IS NULL THEN NULL ELSE coalesce(t1.code, 0) END AS team_1_code,
+       CASE WHEN m.team_2 IS NULL THEN NULL ELSE coalesce(t2.code, 0) END AS team_2_code,
+       CASE WHEN m.city_of_game IS NULL THEN NULL ELSE coalesce(c.code, 0) END AS city_code,
+       m.winner
+FROM match_records m
+LEFT JOIN d t1 ON t1.domain = 'team' AND t1.value = m.team_1
+LEFT JOIN d t2 ON t2.domain = 'team' AND t2.value = m.team_2
+LEFT JOIN d c ON c.domain = 'city' AND c.value = m.city_of_game
+"""
+
+TRAIN_AND_UNLABELLED_TEST_SQL = """
+SELECT game_id, source_file, team_1, winner FROM match_records WHERE source_file = 'train.csv'
+UNION ALL
+SELECT game_id, source_file, team_1, NULL FROM match_records WHERE source_file = 'test.csv'
+"""
+
+DATE_TIME_TEXT_SQL = "SELECT game_id, trim(date_of_game || ' ' || time_of_game) AS date_time FROM match_records"
+
+_START_SQL = (
+    "CASE WHEN regexp_full_match(trim(date_of_game || ' ' || time_of_game), "
+    "'[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+    "THEN try_strptime(trim(date_of_game || ' ' || time_of_game), '%m-%d-%Y %H:%M:%S') END"
+)
+
+START_TIMESTAMP_SQL = f"SELECT game_id, {_START_SQL} AS start_ts FROM match_records"
+
+START_EPOCH_SECONDS_SQL = f"SELECT game_id, CAST(floor(epoch({_START_SQL})) AS BIGINT) AS start_seconds FROM match_records"
