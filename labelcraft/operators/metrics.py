@@ -76,9 +76,19 @@ def _with_bucket_offsets(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Use a constant group when no group columns are given."""
+    if by:
+        return df, list(by)
+    return df.withColumn("__all", F.lit(0)), ["__all"]
+
+
 def exact_auc(df: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
     """Exact ROC AUC per group: the chance that a random positive scores above
     a random negative, ties counting one half.  Null without both classes."""
+    if not by:
+        df, keys = _grouped(df, by)
+        return exact_auc(df, keys, label, score).drop(*keys)
     ranked = _with_bucket_offsets(_score_counts(df, by, label, score), by)
     agg = ranked.groupBy(*by).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("__u"),
@@ -98,6 +108,9 @@ def binned_auc(df: DataFrame, by: Sequence[str], label: str, score: str, num_bin
     are merged into one threshold.  The area is the trapezoid sum through the
     cumulative (false positive rate, true positive rate) points.
     """
+    if not by:
+        df, keys = _grouped(df, by)
+        return binned_auc(df, keys, label, score, num_bins).drop(*keys)
     ranked = _with_bucket_offsets(_score_counts(df, by, label, score), by)
     sizes = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("__d"))
     grouping = F.floor(F.col("__d") / num_bins)

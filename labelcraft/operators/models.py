@@ -69,7 +69,8 @@ def gradient_boosting(
 
     Each iteration extends the lineage of the running predictions, so the
     estimator checkpoints every 10 iterations into the session's checkpoint
-    folder.
+    folder.  Node ids are not cached: the trees are shallow, and caching
+    doubled the time per iteration.
     """
     ensure_checkpoint_dir(spark)
     return GBTClassifier(
@@ -81,10 +82,24 @@ def gradient_boosting(
         featuresCol=features_col,
         labelCol=label_col,
         checkpointInterval=10,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
     )
 
 
+# Tree learners run one Spark job per tree level (and per boosting round), so
+# tiny partitions only add scheduling cost; aim for at least this many rows
+# per training partition.
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def right_sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
+    """Coalesce training rows so each partition holds about
+    ``rows_per_partition`` rows (never splits; a no-op for large inputs)."""
+    wanted = max(1, -(-rows // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    return df.coalesce(wanted) if wanted < current else df
+
+
 def tabular_pipeline(feature_cols: Sequence[str], label_col: str, classifier, on_invalid: str = "error") -> Pipeline:
     """Assembler, label indexer and classifier as one fitted unit."""
     return Pipeline(

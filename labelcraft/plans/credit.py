@@ -30,6 +30,7 @@ from labelcraft.operators.models import (
     gradient_boosting,
     probability_of,
     random_forest,
+    right_sized,
     tabular_pipeline,
 )
 from labelcraft.operators.splits import assign_folds, is_train, split_random
@@ -54,10 +55,23 @@ def applications(spark: SparkSession, data_dir: str, distinct: bool = True) -> D
 def usable_rows(apps: DataFrame, job: str) -> DataFrame:
     """Rows with every feature and the label present; the rest are counted
     and reported as skipped."""
+    return _usable(apps, job)[0]
+
+
+def _usable(apps: DataFrame, job: str) -> tuple[DataFrame, int]:
     valid = all_valid([*FEATURES, LABEL])
     counts = apps.agg(F.count(F.lit(1)).alias("rows"), F.sum(valid.cast("long")).alias("kept")).first()
-    report(job, rows=counts["rows"], skipped_for_nulls=counts["rows"] - (counts["kept"] or 0))
-    return apps.where(valid)
+    kept = counts["kept"] or 0
+    report(job, rows=counts["rows"], skipped_for_nulls=counts["rows"] - kept)
+    return apps.where(valid), kept
+
+
+def training_rows(apps: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
+    """(persisted training rows, held-out rows) of the seeded 70/30 split,
+    with the training rows coalesced to a sensible partition count."""
+    rows, kept = _usable(apps, job)
+    train = right_sized(rows.where(is_train(KEY)), kept).persist()
+    return train, rows.where(~is_train(KEY))
 
 
 def _scored(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -93,14 +107,13 @@ def credit_risk_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     score the held-out 30%: ``application_id, label, probability,
     prediction``.  Reports held-out AUC and rows skipped for nulls."""
     job = "credit_risk_forest"
-    rows = usable_rows(applications(spark, data_dir), job)
-    train = rows.where(is_train(KEY)).persist()
+    train, held_out = training_rows(applications(spark, data_dir), job)
     try:
         model = fit_forest(train)
     finally:
         train.unpersist()
     model_store.save_version(spark, forest_store(spark, data_dir), model, meta={"features": FEATURES})
-    scored = _scored(model, rows.where(~is_train(KEY)))
+    scored = _scored(model, held_out)
     _report_auc(job, scored)
     return scored
 
@@ -118,8 +131,8 @@ def credit_risk_forest_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     5-fold cross-validated AUC on the training rows, refit the winner and
     score the held-out rows with the winning settings attached."""
     job = "credit_risk_forest_tuned"
-    rows = usable_rows(applications(spark, data_dir), job)
-    train = assign_folds(rows.where(is_train(KEY)), KEY).persist()
+    rows, kept = _usable(applications(spark, data_dir), job)
+    train = right_sized(assign_folds(rows.where(is_train(KEY)), KEY), kept).persist()
     rf = random_forest(num_trees=20, max_depth=4, seed=SEED)
     grid = forest_grid(rf)
     try:
@@ -165,14 +178,13 @@ def credit_risk_boosted(spark: SparkSession, data_dir: str, iterations: int = 10
     """Boosted trees (logistic loss, rate 0.1, ``iterations`` rounds) on the
     same split and features as the forest; scores the held-out rows."""
     job = "credit_risk_boosted"
-    rows = usable_rows(applications(spark, data_dir), job)
-    train = rows.where(is_train(KEY)).persist()
+    train, held_out = training_rows(applications(spark, data_dir), job)
     try:
         gbt = gradient_boosting(spark, iterations=iterations, learning_rate=0.1)
         model = tabular_pipeline(FEATURES, LABEL, gbt).fit(train)
     finally:
         train.unpersist()
-    scored = _scored(model, rows.where(~is_train(KEY)))
+    scored = _scored(model, held_out)
     _report_auc(job, scored)
     return scored
 
@@ -196,8 +208,7 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest, save it to a new path, load it back and score every
     application with complete features with both: the two probabilities
     must agree on every row."""
-    rows = usable_rows(applications(spark, data_dir), "model_store_roundtrip")
-    train = rows.where(is_train(KEY)).persist()
+    train, _ = training_rows(applications(spark, data_dir), "model_store_roundtrip")
     try:
         model = fit_forest(train)
     finally:
@@ -216,8 +227,7 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit assembler, label indexer and forest once as a pipeline and once
     stage by stage on the same rows; score held-out rows with both."""
-    rows = usable_rows(applications(spark, data_dir), "stage_parity_check")
-    train = rows.where(is_train(KEY)).persist()
+    train, held_out = training_rows(applications(spark, data_dir), "stage_parity_check")
     try:
         chained = fit_forest(train)
         assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
@@ -227,7 +237,7 @@ def stage_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         train.unpersist()
     positive = list(indexer.labelsArray[0]).index(POSITIVE)
-    test = rows.where(~is_train(KEY)).select(KEY, *FEATURES)
+    test = held_out.select(KEY, *FEATURES)
     first = chained.transform(test).select(KEY, *FEATURES, probability_of(chained, POSITIVE).alias("probability_chained"))
     second = forest.transform(assembler.transform(first))
     return second.select(KEY, "probability_chained", vector_to_array("probability")[positive].alias("probability_stages"))

@@ -18,7 +18,7 @@ from labelcraft.functions.labels import threshold_class
 from labelcraft.functions.text import concat_with_space
 from labelcraft.operators.encoding import all_valid, dictionary_encode, distinct_values, fit_dictionary
 from labelcraft.operators.metrics import exact_auc
-from labelcraft.operators.models import SEED, positive_probability, random_forest
+from labelcraft.operators.models import SEED, positive_probability, random_forest, right_sized
 from labelcraft.operators.tables import (
     align_columns,
     cast_columns,
@@ -197,10 +197,17 @@ def _accuracy(model: PipelineModel, rows: DataFrame) -> float | None:
 
 
 def _labelled(encoded: DataFrame, features: list[str], job: str) -> DataFrame:
+    return _labelled_counted(encoded, features, job)[0]
+
+
+def _labelled_counted(encoded: DataFrame, features: list[str], job: str) -> tuple[DataFrame, int]:
+    """Rows with every feature and the label, labelled as doubles; the rest
+    are counted and reported as skipped."""
     valid = all_valid([*features, LABEL])
     counts = encoded.agg(F.count(F.lit(1)).alias("n"), F.sum(valid.cast("long")).alias("kept")).first()
-    report(job, rows=counts["n"], skipped_for_nulls=counts["n"] - (counts["kept"] or 0))
-    return encoded.where(valid).withColumn("label", F.col(LABEL).cast("double"))
+    kept = counts["kept"] or 0
+    report(job, rows=counts["n"], skipped_for_nulls=counts["n"] - kept)
+    return encoded.where(valid).withColumn("label", F.col(LABEL).cast("double")), kept
 
 
 def match_outcome_promoted(spark: SparkSession, data_dir: str, num_trees: int = 90, max_depth: int = 30) -> DataFrame:
@@ -214,8 +221,8 @@ def match_outcome_promoted(spark: SparkSession, data_dir: str, num_trees: int =
     job = "match_outcome_promoted"
     rows = matches(spark, data_dir).dropDuplicates()
     dictionary = match_dictionary(rows)
-    data = _labelled(encode(rows, dictionary), PROMOTED_FEATURES, job)
-    train = data.where(F.col("source_file") == TRAIN_FILE).persist()
+    data, kept = _labelled_counted(encode(rows, dictionary), PROMOTED_FEATURES, job)
+    train = right_sized(data.where(F.col("source_file") == TRAIN_FILE), kept).persist()
     test = data.where(F.col("source_file") == TEST_FILE)
     try:
         model = _forest_pipeline(PROMOTED_FEATURES, num_trees, max_depth, seed=None).fit(train)
@@ -254,8 +261,8 @@ def match_outcome_auc(spark: SparkSession, data_dir: str, num_trees: int = 200,
     encoded = encode(rows, match_dictionary(rows)).withColumn("start_seconds", start_seconds(trim_date=True))
     unparsed = encoded.where(F.col("start_seconds").isNull()).count()
     report(job, skipped_unparsable_dates=unparsed)
-    data = _labelled(encoded, TIMED_FEATURES, job)
-    train = data.where(F.col("source_file") == TRAIN_FILE).persist()
+    data, kept = _labelled_counted(encoded, TIMED_FEATURES, job)
+    train = right_sized(data.where(F.col("source_file") == TRAIN_FILE), kept).persist()
     try:
         model = _forest_pipeline(TIMED_FEATURES, num_trees, max_depth, seed=SEED).fit(train)
     finally:
