@@ -23,5 +23,7 @@ def write_batch_once(spark: SparkSession, df: DataFrame, table: str, batch_id: i
     target = f"{table}/batch_id={batch_id}"
     if files.exists(spark, f"{target}/_SUCCESS"):
         return False
-    df.write.mode("append").parquet(target)
+    # The v1 commit protocol publishes files only when the whole write
+    # commits, so an interrupted attempt leaves nothing visible to readers.
+    df.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "1").parquet(target)
     return True
