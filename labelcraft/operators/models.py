@@ -86,18 +86,31 @@ def gradient_boosting(
     )
 
 
-# Tree learners run one Spark job per tree level (and per boosting round), so
-# tiny partitions only add scheduling cost; aim for at least this many rows
-# per training partition.
-ROWS_PER_TRAINING_PARTITION = 200_000
+# Rows per training partition.  Forests and the text model are CPU-bound per
+# pass and gain from spreading small inputs over the cores; boosting runs
+# several tiny jobs per round, where extra tasks only add scheduling cost.
+FOREST_ROWS_PER_PARTITION = 2_500
+BOOSTING_ROWS_PER_PARTITION = 50_000
+TEXT_ROWS_PER_PARTITION = 5_000
 
 
-def right_sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
-    """Coalesce training rows so each partition holds about
-    ``rows_per_partition`` rows (never splits; a no-op for large inputs)."""
-    wanted = max(1, -(-rows // rows_per_partition))
+def right_sized(df: DataFrame, rows: int, rows_per_partition: int = FOREST_ROWS_PER_PARTITION) -> DataFrame:
+    """Partition training rows for a learner that makes many passes.
+
+    Small inputs (which adaptive execution tends to squeeze into one
+    partition) are spread over up to one partition per core; inputs whose
+    partitions are thinner than ``rows_per_partition`` are coalesced.  Large
+    inputs keep their partitioning.
+    """
+    enough = max(1, -(-rows // rows_per_partition))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    target = min(enough, cores)
     current = df.rdd.getNumPartitions()
-    return df.coalesce(wanted) if wanted < current else df
+    if current < target:
+        return df.repartition(target)
+    if current > enough:
+        return df.coalesce(enough)
+    return df
 
 
 def tabular_pipeline(feature_cols: Sequence[str], label_col: str, classifier, on_invalid: str = "error") -> Pipeline:

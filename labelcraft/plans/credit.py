@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from labelcraft.operators.encoding import all_valid, assemble_features, label_index_table
 from labelcraft.operators.metrics import exact_auc
 from labelcraft.operators.models import (
+    BOOSTING_ROWS_PER_PARTITION,
+    FOREST_ROWS_PER_PARTITION,
     SEED,
     cross_validate,
     forest_grid,
@@ -66,11 +68,13 @@ def _usable(apps: DataFrame, job: str) -> tuple[DataFrame, int]:
     return apps.where(valid), kept
 
 
-def training_rows(apps: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
+def training_rows(
+    apps: DataFrame, job: str, rows_per_partition: int = FOREST_ROWS_PER_PARTITION
+) -> tuple[DataFrame, DataFrame]:
     """(persisted training rows, held-out rows) of the seeded 70/30 split,
-    with the training rows coalesced to a sensible partition count."""
+    with the training rows partitioned for the learner."""
     rows, kept = _usable(apps, job)
-    train = right_sized(rows.where(is_train(KEY)), kept).persist()
+    train = right_sized(rows.where(is_train(KEY)), kept, rows_per_partition).persist()
     return train, rows.where(~is_train(KEY))
 
 
@@ -178,7 +182,7 @@ def credit_risk_boosted(spark: SparkSession, data_dir: str, iterations: int = 10
     """Boosted trees (logistic loss, rate 0.1, ``iterations`` rounds) on the
     same split and features as the forest; scores the held-out rows."""
     job = "credit_risk_boosted"
-    train, held_out = training_rows(applications(spark, data_dir), job)
+    train, held_out = training_rows(applications(spark, data_dir), job, BOOSTING_ROWS_PER_PARTITION)
     try:
         gbt = gradient_boosting(spark, iterations=iterations, learning_rate=0.1)
         model = tabular_pipeline(FEATURES, LABEL, gbt).fit(train)
@@ -359,3 +363,45 @@ WHERE line <> '{",".join(CREDIT_SCHEMA.names)}'
   AND len(f) = {len(CREDIT_SCHEMA.fields)}
   AND {" AND ".join(ok for _, ok in _CREDIT_FIELDS)}
 """
+
+
+def credit_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field of the credit schema: rows, nulls, minimum, maximum and
+    distinct non-null values, over every stored row (repeats included).
+
+    Dirty inputs show up here before training: a field with many nulls
+    costs rows at training time, since rows with a null feature are skipped.
+    The table is unpivoted to ``(field, value)`` pairs and aggregated by
+    field with a map-side partial step; the distinct count de-duplicates
+    ``(field, value)`` pairs first, so no task holds a whole column.
+    """
+    apps = read_table(spark, data_dir, "credit_applications")
+    fields = [LABEL, *FEATURES]
+    pairs = apps.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("double").alias("value")) for c in fields])
+        ).alias("p")
+    ).select("p.field", "p.value")
+    stats = pairs.groupBy("field").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col("value").isNull().cast("long")).alias("nulls"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    distinct = (
+        pairs.where(F.col("value").isNotNull())
+        .distinct()
+        .groupBy("field")
+        .agg(F.count(F.lit(1)).alias("distinct_values"))
+    )
+    return stats.join(distinct, "field", "left").select(
+        "field", "rows", "nulls", "min_value", "max_value", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values")
+    )
+
+
+FEATURE_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS field, count(*) AS rows, count(*) - count("{c}") AS nulls,
+       CAST(min("{c}") AS DOUBLE) AS min_value, CAST(max("{c}") AS DOUBLE) AS max_value,
+       count(DISTINCT "{c}") AS distinct_values FROM credit_applications"""
+    for c in [LABEL, *FEATURES]
+)

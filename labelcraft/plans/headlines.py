@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from labelcraft.functions.sequences import pad_sequences
 from labelcraft.functions.text import strip_punctuation, tokenize_words
 from labelcraft.operators.metrics import exact_auc, split_summary
-from labelcraft.operators.models import TextModelSettings, text_classifier, word_vectors
+from labelcraft.operators.models import TEXT_ROWS_PER_PARTITION, TextModelSettings, right_sized, text_classifier, word_vectors
 from labelcraft.operators.splits import split_by_position
 from labelcraft.operators.text import (
     fit_vocabulary,
@@ -158,7 +158,8 @@ def sarcasm_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled_rows(spark, data_dir)
     vocabulary = fit_headline_vocabulary(rows).cache()
     length = padding_length(rows)
-    data = encode(rows.withColumn("label", F.col("is_sarcastic").cast("double")), vocabulary, length, ["label", "split"]).persist()
+    encoded = encode(rows.withColumn("label", F.col("is_sarcastic").cast("double")), vocabulary, length, ["label", "split"])
+    data = right_sized(encoded, rows.count(), TEXT_ROWS_PER_PARTITION).persist()
     try:
         model = text_classifier(TextModelSettings(vocabulary_size=NUM_WORDS - 1)).fit(data.where(F.col("split") == "train"))
         scored = model.transform(data).select("split", "label", vector_to_array("probability")[1].alias("p"))

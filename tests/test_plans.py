@@ -37,8 +37,8 @@ def test_no_python_in_the_data_path(spark, sf001, job):
 def test_filters_reach_the_scan(spark, sf001):
     text = plan_text(matches.align_columns_job(spark, sf001))
     assert "PushedFilters: [IsNotNull(source_file), EqualTo(source_file,test.csv)]" in text
-    text = plan_text(scores.scored_table_export(spark, sf001))
-    assert "model_name" in text
+    text = plan_text(scores.model_promotion(spark, sf001))
+    assert "EqualTo(dataset,test)" in text
 
 
 def test_only_needed_columns_are_read(spark, sf001):
