@@ -90,7 +90,7 @@ def gradient_boosting(
 # pass and gain from spreading small inputs over the cores; boosting runs
 # several tiny jobs per round, where extra tasks only add scheduling cost.
 FOREST_ROWS_PER_PARTITION = 2_500
-BOOSTING_ROWS_PER_PARTITION = 50_000
+BOOSTING_ROWS_PER_PARTITION = 7_500
 TEXT_ROWS_PER_PARTITION = 5_000
 
 
@@ -190,7 +190,7 @@ class TextModelSettings:
     """Settings of the id-sequence classifier."""
 
     vocabulary_size: int
-    bigram_vocabulary: int = 1 << 16
+    bigram_vocabulary: int = 1 << 14
     min_bigram_df: float = 2.0
     reg_param: float = 0.01
     max_iter: int = 100

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
 from labelcraft.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 
@@ -22,15 +23,35 @@ from labelcraft.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 MAX_LOCAL_WORDS = 200_000
 
 
+# Positions inside a token list are ints, so (row order, position) packs into
+# one exact decimal: order * 2**31 + position.
+_POSITION_RADIX = 2**31
+
+
 def token_counts(df: DataFrame, order_by: Sequence[str], tokens: str = "tokens") -> DataFrame:
     """Occurrences of every token and where it first appears.
 
     ``order_by`` are the row-order columns; the result has ``token``, ``n``,
     ``first_<c>`` for each of them and ``first_pos`` (0-based position in that
     row).  Counting is a grouped aggregation with a map-side partial step, so
-    very common tokens are combined before the shuffle.
+    very common tokens are combined before the shuffle.  With one integral
+    order column, the first appearance is packed into a single decimal so
+    the aggregation stays hash-based (a struct minimum would force a sort of
+    every token occurrence).
     """
     exploded = df.select(*order_by, F.posexplode(tokens).alias("pos", "token"))
+    if len(order_by) == 1 and isinstance(df.schema[order_by[0]].dataType, (ByteType, ShortType, IntegerType, LongType)):
+        (c,) = order_by
+        radix = F.lit(_POSITION_RADIX).cast("decimal(11,0)")
+        key = F.col(c).cast("decimal(20,0)") * radix + F.col("pos")
+        agg = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("__first"))
+        first_row = F.floor(F.col("__first") / radix)
+        return agg.select(
+            "token",
+            "n",
+            first_row.cast(df.schema[c].dataType).alias(f"first_{c}"),
+            (F.col("__first") - first_row * radix).cast("int").alias("first_pos"),
+        )
     agg = exploded.groupBy("token").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct(*order_by, "pos")).alias("first")
     )
