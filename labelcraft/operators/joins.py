@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 # Largest lookup table (rows) shipped whole to every executor.  Dictionaries,
 # vocabularies and word lists are far below it; anything larger is joined by
-# shuffling both sides on the key.
-MAX_BROADCAST_ROWS = 2_000_000
+# shuffling both sides on the key (adaptive execution then splits partitions
+# of very frequent keys).  At the short keys used here (names, tokens) this
+# bounds a broadcast to tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, known_rows: int | None = None) -> DataFrame:

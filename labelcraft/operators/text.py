@@ -77,13 +77,27 @@ def fit_vocabulary(counts: DataFrame, num_words: int, order_by: Sequence[str]) -
     return top.select("token", F.row_number().over(w).cast("int").alias("token_id"), "n")
 
 
-def _regroup(exploded: DataFrame, key: str, value: F.Column, out: str, carry: Sequence[str] = ()) -> DataFrame:
-    """Collect ``value`` per key in position order, skipping nulls.
+def _partitioned(df: DataFrame, key: str, tokens: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Rows hash-partitioned by ``key``: the only shuffle of a token lookup.
 
-    ``carry`` columns depend on the key alone and are passed through.
+    Exploding, joining a broadcast table and regrouping by ``key`` then all
+    happen inside these partitions.  Each row moves once, however many tokens
+    it has, and ``carry`` columns (possibly long text) are shuffled once per
+    row rather than once per token.
     """
+    return df.select(key, tokens, *carry).repartition(key)
+
+
+def _exploded(base: DataFrame, key: str, tokens: str, carry: Sequence[str] = ()) -> DataFrame:
+    return base.select(key, *carry, F.posexplode_outer(tokens).alias("pos", "token"))
+
+
+def _regroup(exploded: DataFrame, key: str, value: F.Column, out: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Collect ``value`` per key in position order, skipping nulls; ``carry``
+    columns depend on the key alone and are passed through."""
     pairs = F.collect_list(F.when(value.isNotNull(), F.struct(F.col("pos"), value.alias("v"))))
-    return exploded.groupBy(key, *carry).agg(F.sort_array(pairs).alias("__pairs")).select(
+    kept = [F.first(c).alias(c) for c in carry]
+    return exploded.groupBy(key).agg(*kept, F.sort_array(pairs).alias("__pairs")).select(
         key, *carry, F.transform("__pairs", lambda s: s["v"]).alias(out)
     )
 
@@ -104,7 +118,7 @@ def texts_to_sequences(
     (an upper bound on the vocabulary size, such as ``num_words``) skips the
     size check before broadcasting.
     """
-    exploded = df.select(key, *carry, F.posexplode_outer(tokens).alias("pos", "token"))
+    exploded = _exploded(_partitioned(df, key, tokens, carry), key, tokens, carry)
     vocab = broadcast_if_small(
         vocabulary.select(F.col("token").alias("__token"), F.col("token_id").cast("int").alias("__id")),
         known_rows=vocabulary_rows,
@@ -140,7 +154,7 @@ def remove_tokens(
             inputCol=tokens, outputCol="__kept", stopWords=word_list, caseSensitive=True
         )
         return remover.transform(df.select(key, tokens)).select(key, F.col("__kept").alias(out))
-    exploded = df.select(key, F.posexplode_outer(tokens).alias("pos", "token"))
+    exploded = _exploded(_partitioned(df, key, tokens), key, tokens)
     hits = broadcast_if_small(distinct_words.withColumn("__hit", F.lit(True)), known_rows=n)
     joined = exploded.join(hits, exploded["token"] == hits["__w"], "left")
     return _regroup(joined, key, F.when(F.col("__hit").isNull(), F.col("token")), out)
@@ -152,7 +166,7 @@ def lemmatize(
     """Replace each token by its lemma when the table has its form, else keep
     it; order, count and repeats are unchanged.  Returns ``(key, out)``."""
     table = lemmas.select(F.col(form_col).alias("__form"), F.col(lemma_col).alias("__lemma"))
-    exploded = df.select(key, F.posexplode_outer(tokens).alias("pos", "token"))
+    exploded = _exploded(_partitioned(df, key, tokens), key, tokens)
     table = broadcast_if_small(table, MAX_BROADCAST_ROWS)
     joined = exploded.join(table, F.col("token") == F.col("__form"), "left")
     return _regroup(joined, key, F.when(F.col("token").isNotNull(), F.coalesce("__lemma", "token")), out)

@@ -99,8 +99,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str):
 
 
 def report(job: str, **values) -> dict:
-    """Record what a job measured (AUC, skipped rows, timings) and log it."""
+    """Record what a job measured (AUC, skipped rows, timings).
+
+    The entry is logged, kept in :data:`LAST_REPORTS`, and written as a small
+    JSON file under ``<workspace>/reports/<job>/`` of the active session.
+    """
     entry = {**LAST_REPORTS.get(job, {}), "job": job, **values}
     LAST_REPORTS[job] = entry
-    log.info("%s", json.dumps(entry, default=str, sort_keys=True))
+    text = json.dumps(entry, default=str, sort_keys=True)
+    log.info("%s", text)
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        from labelcraft.sources import files
+
+        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+        files.write_text(spark, f"{workspace_root(spark)}/reports/{job}/{stamp}-{uuid.uuid4().hex[:8]}.json", text)
     return entry

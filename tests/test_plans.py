@@ -55,3 +55,14 @@ def test_dictionary_lookup_is_broadcast(spark, sf001):
 def test_sequence_vocabulary_is_broadcast(spark, sf001):
     text = plan_text(headlines.texts_to_sequences_job(spark, sf001))
     assert "BroadcastHashJoin" in text
+
+
+def test_token_lookup_shuffles_rows_once(spark, sf001):
+    from pyspark.sql import functions as F
+
+    rows = sentiment.sentences(spark, sf001)
+    vocabulary = sentiment.fit_sentence_vocabulary(rows.where(F.col("workbook") == "train")).cache()
+    encoded = sentiment.encode_rows(rows.select("row_id", "sentence", "entity"), vocabulary, ["sentence", "entity"])
+    text = encoded._jdf.queryExecution().sparkPlan().toString()
+    assert text.count("Exchange hashpartitioning(row_id") == 1
+    assert "BroadcastHashJoin" in text
