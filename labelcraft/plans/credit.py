@@ -302,7 +302,7 @@ def ingest_credit_csv(spark: SparkSession, paths, out: str, schema: StructType =
     return table.where(F.col("line_kind") == "row").select("file_name", "line_no", *schema.names)
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------- expected results
 # DuckDB statements over the input tables (as views under their own names)
 # that state the exact result of the jobs above; the tests compare them.
 

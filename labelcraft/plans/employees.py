@@ -83,7 +83,7 @@ def employee_request_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(STORE_COLUMNS).parquet(store)
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------- expected results
 # DuckDB statements over the input tables (as views under their own names)
 # that state the exact result of the jobs above; the tests compare them.
 

@@ -220,7 +220,7 @@ def ingest_headline_files(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------- expected results
 # DuckDB statements over the input tables (as views under their own names)
 # that state the exact result of the jobs above; the tests compare them.
 # DuckDB's ``\s`` is ASCII only, so the Unicode white space characters are

@@ -287,7 +287,7 @@ def ingest_match_csv(spark: SparkSession, paths) -> DataFrame:
     return scan_csv_inferred(spark, paths, MATCH_CSV_OVERRIDES, file_name_col="source_file")
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------------------- expected results
 # DuckDB statements over the input tables (as views under their own names)
 # that state the exact result of the jobs above; the tests compare them.
 
