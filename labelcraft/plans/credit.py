@@ -90,6 +90,8 @@ def _scored(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def _report_auc(job: str, scored: DataFrame) -> float | None:
+    """Report held-out AUC.  Callers persist ``scored`` (an id and three
+    numbers per row) so the rows they return are not scored a second time."""
     row = exact_auc(scored, [], "label", "probability").first()
     auc = row["auc"] if row else None
     report(job, held_out_auc=auc)
@@ -117,7 +119,7 @@ def credit_risk_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         train.unpersist()
     model_store.save_version(spark, forest_store(spark, data_dir), model, meta={"features": FEATURES})
-    scored = _scored(model, held_out)
+    scored = _scored(model, held_out).persist()
     _report_auc(job, scored)
     return scored
 
@@ -168,7 +170,7 @@ def credit_risk_forest_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
         meta={"winner": winner},
     )
     report(job, candidates=candidates, winner=winner)
-    scored = _scored(best, rows.where(~is_train(KEY)))
+    scored = _scored(best, rows.where(~is_train(KEY))).persist()
     _report_auc(job, scored)
     return scored.select(
         "*",
@@ -188,7 +190,7 @@ def credit_risk_boosted(spark: SparkSession, data_dir: str, iterations: int = 10
         model = tabular_pipeline(FEATURES, LABEL, gbt).fit(train)
     finally:
         train.unpersist()
-    scored = _scored(model, held_out)
+    scored = _scored(model, held_out).persist()
     _report_auc(job, scored)
     return scored
 

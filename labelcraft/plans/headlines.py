@@ -205,7 +205,7 @@ def text_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled_rows(spark, data_dir).where(F.col("split") == "validation")
     scored = score_headlines(spark, rows, version, ["is_sarcastic"]).select(
         KEY, F.col("is_sarcastic").alias("label"), "probability", "prediction"
-    )
+    ).persist()
     row = exact_auc(scored, [], "label", "probability").first()
     report("text_classifier_scores", validation_auc=row["auc"] if row else None)
     return scored

@@ -28,7 +28,7 @@ from labelcraft.operators.tables import (
     select_features,
     union_all,
 )
-from labelcraft.session import dataset_home, read_table, report
+from labelcraft.session import dataset_home, fresh_dir, read_table, report
 from labelcraft.sources import model_store
 from labelcraft.sources.csv import scan_csv_inferred
 
@@ -231,7 +231,7 @@ def match_outcome_promoted(spark: SparkSession, data_dir: str, num_trees: int =
         train.unpersist()
     new_accuracy = _accuracy(model, test)
 
-    store = f"{dataset_home(spark, data_dir)}/models/match_forest"
+    store = match_store(spark, data_dir)
     saved_path = model_store.current_version(spark, store)
     saved_accuracy = None
     if saved_path is not None:
@@ -270,7 +270,7 @@ def match_outcome_auc(spark: SparkSession, data_dir: str, num_trees: int = 200,
     p = positive_probability()
     scored = model.transform(data.where(F.col("source_file") == TEST_FILE)).select(
         KEY, "label", p.alias("probability"), F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction")
-    )
+    ).persist()
     auc = exact_auc(scored, [], "label", "probability").first()["auc"]
     report(job, AUC=auc)
     return scored
@@ -287,6 +287,37 @@ def ingest_match_csv(spark: SparkSession, paths) -> DataFrame:
     return scan_csv_inferred(spark, paths, MATCH_CSV_OVERRIDES, file_name_col="source_file")
 
 
+def match_store(spark: SparkSession, data_dir: str) -> str:
+    return f"{dataset_home(spark, data_dir)}/models/match_forest"
+
+
+def match_outcome_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every match row (exact repeats once, features complete) with the
+    promoted match forest and the dictionaries stored with it, and write
+    ``game_id, source_file, probability, predicted_winner`` to a new table.
+
+    ``probability`` is the chance that team 1 won; the winner is team 1 (1)
+    when it is strictly above 0.5.  A team or city the stored dictionary does
+    not know gets code 0, as at training time.  When no model has been
+    promoted yet, one is trained and promoted first.
+    """
+    store = match_store(spark, data_dir)
+    if model_store.current_version(spark, store) is None:
+        match_outcome_promoted(spark, data_dir)
+    version = model_store.current_version(spark, store)
+    model = model_store.load_model(version)
+    dictionary = model_store.load_table(spark, version, "dictionary")
+    rows = encode(matches(spark, data_dir).dropDuplicates(), dictionary)
+    complete = rows.where(all_valid(PROMOTED_FEATURES)).select(KEY, "source_file", *PROMOTED_FEATURES)
+    p = positive_probability()
+    scored = model.transform(complete).select(
+        KEY, "source_file", p.alias("probability"), threshold_class(p).alias("predicted_winner")
+    )
+    out = fresh_dir(spark, data_dir, "match_outcome_scores")
+    scored.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 # ------------------------------------------------------- expected results
 # DuckDB statements over the input tables (as views under their own names)
 # that state the exact result of the jobs above; the tests compare them.

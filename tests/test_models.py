@@ -99,3 +99,14 @@ def test_text_classifier_learns_from_ids(spark):
     model = text_classifier(TextModelSettings(vocabulary_size=40, min_bigram_df=1.0)).fit(df.where(is_train("k")))
     scored = model.transform(df.where(~is_train("k"))).select("label", vector_to_array("probability")[1].alias("p"))
     assert exact_auc(scored, [], "label", "p").first()["auc"] > 0.9
+
+
+def test_match_batch_score_uses_the_promoted_model(spark, sf0001):
+    from labelcraft.plans import matches
+
+    scored = matches.match_outcome_batch_score(spark, sf0001)
+    rows = scored.collect()
+    assert rows and scored.columns == ["game_id", "source_file", "probability", "predicted_winner"]
+    assert all(0.0 <= r["probability"] <= 1.0 for r in rows)
+    assert all(r["predicted_winner"] == (1 if r["probability"] > 0.5 else 0) for r in rows)
+    assert len({r["game_id"] for r in rows}) == len(rows)
