@@ -144,6 +144,20 @@ def positive_probability(column: str = "probability") -> Column:
     return vector_to_array(column)[1]
 
 
+def score(model: PipelineModel, df: DataFrame, keep: Sequence, positive: str = "1.0", threshold: float = 0.5) -> DataFrame:
+    """Apply a fitted model to each row: ``keep`` columns, ``probability`` of
+    the positive label (decoded through the label stage when there is one)
+    and ``prediction`` = 1.0 when that probability is strictly above the
+    threshold, else 0.0."""
+    try:
+        p = probability_of(model, positive)
+    except ValueError:
+        p = positive_probability()
+    return model.transform(df).select(
+        *keep, p.alias("probability"), F.when(p > threshold, 1.0).otherwise(0.0).alias("prediction")
+    )
+
+
 def cross_validate(
     train: DataFrame,
     pipeline: Pipeline,

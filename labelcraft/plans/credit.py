@@ -33,6 +33,7 @@ from labelcraft.operators.models import (
     probability_of,
     random_forest,
     right_sized,
+    score,
     tabular_pipeline,
 )
 from labelcraft.operators.splits import assign_folds, is_train, split_random
@@ -79,14 +80,7 @@ def training_rows(
 
 
 def _scored(model: PipelineModel, df: DataFrame) -> DataFrame:
-    p = probability_of(model, POSITIVE)
-    out = model.transform(df)
-    return out.select(
-        KEY,
-        F.col(LABEL).alias("label"),
-        p.alias("probability"),
-        F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction"),
-    )
+    return score(model, df, [KEY, F.col(LABEL).alias("label")], POSITIVE)
 
 
 def _report_auc(job: str, scored: DataFrame) -> float | None:

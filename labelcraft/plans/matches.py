@@ -231,19 +231,21 @@ def match_outcome_promoted(spark: SparkSession, data_dir: str, num_trees: int =
         train.unpersist()
     new_accuracy = _accuracy(model, test)
 
-    store = match_store(spark, data_dir)
-    saved_path = model_store.current_version(spark, store)
-    saved_accuracy = None
-    if saved_path is not None:
-        saved_dictionary = model_store.load_table(spark, saved_path, "dictionary")
+    def saved_test_accuracy(version: str) -> float | None:
+        saved_dictionary = model_store.load_table(spark, version, "dictionary")
         saved_rows = _labelled(encode(rows, saved_dictionary), PROMOTED_FEATURES, job + "_saved")
-        saved_accuracy = _accuracy(
-            model_store.load_model(saved_path), saved_rows.where(F.col("source_file") == TEST_FILE)
-        )
-    promoted = saved_accuracy is None or (new_accuracy is not None and new_accuracy > saved_accuracy)
-    if promoted:
-        model_store.save_version(spark, store, model, tables={"dictionary": dictionary}, meta={"test_accuracy": new_accuracy})
-    reported = new_accuracy if promoted else saved_accuracy
+        return _accuracy(model_store.load_model(version), saved_rows.where(F.col("source_file") == TEST_FILE))
+
+    decision = model_store.promote_if_better(
+        spark,
+        match_store(spark, data_dir),
+        model,
+        new_accuracy,
+        saved_test_accuracy,
+        tables={"dictionary": dictionary},
+        meta={"test_accuracy": new_accuracy},
+    )
+    promoted, saved_accuracy, reported = decision["promoted"], decision["saved_score"], decision["kept_score"]
     report(job, promoted=promoted, reported_accuracy=reported)
     return spark.createDataFrame(
         [(train_accuracy, new_accuracy, saved_accuracy, promoted, reported)],

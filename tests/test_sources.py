@@ -92,3 +92,25 @@ def test_model_store_versions_and_pointer(spark, tmp_path):
     assert model_store.load_meta(spark, v2) == {"n": 2}
     assert model_store.load_table(spark, v1, "t").count() == 1
     assert os.path.isdir(v1.replace("file:", ""))
+
+
+def test_promote_if_better_saves_keeps_and_replaces(spark, tmp_path):
+    store = str(tmp_path / "promote")
+    df = spark.createDataFrame([(1,)], "x int")
+    first = Pipeline(stages=[SQLTransformer(statement="SELECT x AS y FROM __THIS__")]).fit(df)
+    second = Pipeline(stages=[SQLTransformer(statement="SELECT x + 1 AS y FROM __THIS__")]).fit(df)
+    scores = {}
+
+    def saved_score(version):
+        return scores[version]
+
+    d = model_store.promote_if_better(spark, store, first, 0.8, saved_score)
+    assert d == {"promoted": True, "saved_score": None, "kept_score": 0.8}
+    v1 = model_store.current_version(spark, store)
+    scores[v1] = 0.8
+    d = model_store.promote_if_better(spark, store, second, 0.8, saved_score)
+    assert d == {"promoted": False, "saved_score": 0.8, "kept_score": 0.8}
+    assert model_store.current_version(spark, store) == v1
+    d = model_store.promote_if_better(spark, store, second, 0.9, saved_score)
+    assert d["promoted"] and d["kept_score"] == 0.9
+    assert model_store.current_version(spark, store) != v1
