@@ -12,10 +12,11 @@ from functools import reduce
 
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelcraft.operators.joins import broadcast_if_small
+from labelcraft.operators.ranking import number_sorted
 
 
 def distinct_values(dfs: Sequence[DataFrame], domains: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -37,12 +38,12 @@ def distinct_values(dfs: Sequence[DataFrame], domains: Mapping[str, Sequence[str
 def fit_dictionary(values: DataFrame) -> DataFrame:
     """Number each domain's values from 1 in ascending binary order.
 
-    Codes are dense and unique per domain.  The window is partitioned by
-    domain, so one domain's distinct values are ranked in one task; that is
-    the number of categories, not of rows.
+    Codes are dense and unique per domain.  Beyond a million values they are
+    numbered by range partitions (see
+    :func:`labelcraft.operators.ranking.number_sorted`), so a domain with very
+    many values is never ranked in a single task.
     """
-    w = Window.partitionBy("domain").orderBy("value")
-    return values.select("domain", "value", F.row_number().over(w).cast("int").alias("code"))
+    return number_sorted(values.select("domain", "value").cache(), "domain", "value", "code")
 
 
 def dictionary_encode(

@@ -130,3 +130,27 @@ def test_token_counts_first_appearance(spark):
     rows = {r["token"]: (r["n"], r["first_k"], r["first_pos"]) for r in token_counts(df, ["k"], "tokens").collect()}
     assert rows == {"x": (2, 5, 0), "y": (2, 2, 0)}
     assert sum(v[0] for v in rows.values()) == 4
+
+
+def test_number_sorted_matches_window_with_a_hot_group(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from labelcraft.operators import ranking
+    from labelcraft.operators.ranking import number_sorted
+
+    rows = [("big", f"v{i:05d}") for i in range(3000)] + [("small", s) for s in ["b", "a", "c"]] + [(None, "x")]
+    df = spark.createDataFrame(rows, "g string, v string").repartition(7)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "11")
+        ranking.MAX_WINDOW_ROWS = 10
+        got = {(r["g"], r["v"]): r["code"] for r in number_sorted(df, "g", "v").collect()}
+    finally:
+        ranking.MAX_WINDOW_ROWS = 1_000_000
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    expected = {
+        (r["g"], r["v"]): r["code"]
+        for r in df.select("g", "v", F.row_number().over(Window.partitionBy("g").orderBy("v")).alias("code")).collect()
+    }
+    assert got == expected
