@@ -127,6 +127,17 @@ def texts_to_sequences(
     return _regroup(joined, key, F.col("__id"), out, carry)
 
 
+def keep_tokens(
+    df: DataFrame, key: str, tokens: str, words: DataFrame, word_col: str = "token", out: str = "tokens", words_rows: int | None = None
+) -> DataFrame:
+    """Keep only tokens found in ``words`` (order and repeats kept); returns
+    ``(key, out)``.  ``words_rows`` bounds the table size when it is known."""
+    table = words.select(F.col(word_col).alias("__w")).distinct()
+    exploded = _exploded(_partitioned(df, key, tokens), key, tokens)
+    joined = exploded.join(broadcast_if_small(table, known_rows=words_rows), F.col("token") == F.col("__w"), "left")
+    return _regroup(joined, key, F.when(F.col("__w").isNotNull(), F.col("token")), out)
+
+
 def max_sequence_length(df: DataFrame, tokens: str = "tokens") -> DataFrame:
     """One row: the largest token count of any non-null list, and how many
     lists were considered."""

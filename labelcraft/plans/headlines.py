@@ -22,6 +22,7 @@ from labelcraft.operators.models import TEXT_ROWS_PER_PARTITION, TextModelSettin
 from labelcraft.operators.splits import split_by_position
 from labelcraft.operators.text import (
     fit_vocabulary,
+    keep_tokens,
     lemmatize,
     max_sequence_length,
     remove_tokens,
@@ -124,15 +125,24 @@ def headline_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode(rows, vocabulary, length, ["is_sarcastic"]).select(KEY, "padded", F.col("is_sarcastic").alias("label"))
 
 
-def embed_tokens(spark: SparkSession, data_dir: str, dim: int = EMBEDDING_DIM, min_count: int = 5) -> DataFrame:
+def embed_tokens(
+    spark: SparkSession, data_dir: str, dim: int = EMBEDDING_DIM, min_count: int = 5, partitions: int = 1
+) -> DataFrame:
     """Word vectors learned from token co-occurrence (no labels), for the
-    vocabulary tokens that occur at least ``min_count`` times."""
-    rows = tokenized(spark, data_dir).select("tokens")
-    vocabulary = fit_headline_vocabulary(tokenized(spark, data_dir))
-    partitions = max(1, spark.sparkContext.defaultParallelism)
-    model = word_vectors(rows, "tokens", dim, min_count=min_count, partitions=partitions)
-    vectors = model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector").alias("vector"))
-    return vectors.join(vocabulary.select("token"), "token", "left_semi")
+    vocabulary tokens that occur at least ``min_count`` times.
+
+    Token lists are first cut down to the vocabulary (at most ``NUM_WORDS - 1``
+    tokens), so the fitted vectors, which Spark keeps on the driver, stay
+    bounded however much text there is.  Lists are fed in line order; with
+    one training partition the same input and seed give the same vectors.
+    More ``partitions`` train in parallel, but their updates are summed in
+    shuffle order, so vectors then vary slightly between runs.
+    """
+    rows = tokenized(spark, data_dir)
+    vocabulary = fit_headline_vocabulary(rows).cache()
+    kept = keep_tokens(rows, KEY, "tokens", vocabulary, "token", "tokens", words_rows=NUM_WORDS).orderBy(KEY)
+    model = word_vectors(kept.select("tokens"), "tokens", dim, min_count=min_count, partitions=partitions)
+    return model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector").alias("vector"))
 
 
 # ------------------------------------------------------------ the classifier

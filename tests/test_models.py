@@ -110,3 +110,14 @@ def test_match_batch_score_uses_the_promoted_model(spark, sf0001):
     assert all(0.0 <= r["probability"] <= 1.0 for r in rows)
     assert all(r["predicted_winner"] == (1 if r["probability"] > 0.5 else 0) for r in rows)
     assert len({r["game_id"] for r in rows}) == len(rows)
+
+
+def test_embed_tokens_is_bounded_and_reproducible(spark, sf0001):
+    from labelcraft.plans import headlines
+
+    first = {r["token"]: r["vector"] for r in headlines.embed_tokens(spark, sf0001, dim=8).collect()}
+    second = {r["token"]: r["vector"] for r in headlines.embed_tokens(spark, sf0001, dim=8).collect()}
+    vocabulary = {r["token"] for r in headlines.fit_vocabulary_job(spark, sf0001).collect()}
+    assert first and set(first) <= vocabulary
+    assert all(len(v) == 8 for v in first.values())
+    assert first == second

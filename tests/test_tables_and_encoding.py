@@ -154,3 +154,12 @@ def test_number_sorted_matches_window_with_a_hot_group(spark):
         for r in df.select("g", "v", F.row_number().over(Window.partitionBy("g").orderBy("v")).alias("code")).collect()
     }
     assert got == expected
+
+
+def test_keep_tokens_keeps_only_known_in_order(spark):
+    from labelcraft.operators.text import keep_tokens
+
+    df = spark.createDataFrame([(1, ["a", "x", "b", "a"]), (2, ["y"]), (3, [])], "k long, tokens array<string>")
+    words = spark.createDataFrame([("a",), ("b",), ("b",)], "token string")
+    got = {r["k"]: r["tokens"] for r in keep_tokens(df, "k", "tokens", words).collect()}
+    assert got == {1: ["a", "b", "a"], 2: [], 3: []}
