@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import regex
-from pyspark.sql import functions as F
 
 from labelcraft.functions import (
     concat_with_space,
