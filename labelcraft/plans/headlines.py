@@ -196,19 +196,29 @@ def stored_sarcasm_model(spark: SparkSession, data_dir: str) -> str:
     return model_store.current_version(spark, store)
 
 
-def score_headlines(spark: SparkSession, rows: DataFrame, version: str, carry: list[str]) -> DataFrame:
-    """``(line_id, *carry, probability, prediction)`` with a stored model,
-    its vocabulary and padding length (nothing is refitted)."""
-    model = model_store.load_model(version)
-    vocabulary = model_store.load_table(spark, version, "vocabulary")
+def load_scorer(spark: SparkSession, version: str) -> tuple:
+    """(model, vocabulary, padding length, vocabulary bound) of a stored version."""
     meta = model_store.load_meta(spark, version)
-    encoded = encode(rows, vocabulary, meta["sequence_length"], carry, meta["num_words"])
+    vocabulary = model_store.load_table(spark, version, "vocabulary").cache()
+    return model_store.load_model(version), vocabulary, meta["sequence_length"], meta["num_words"]
+
+
+def score_with(scorer: tuple, rows: DataFrame, carry: list[str]) -> DataFrame:
+    """``(line_id, *carry, probability, prediction)`` for tokenised rows."""
+    model, vocabulary, length, num_words = scorer
+    encoded = encode(rows, vocabulary, length, carry, num_words)
     p = vector_to_array("probability")[1]
     return model.transform(encoded).select(
         KEY, *carry, p.alias("probability"), F.when(p > 0.5, 1).otherwise(0).alias("prediction")
     )
 
 
+def score_headlines(spark: SparkSession, rows: DataFrame, version: str, carry: list[str]) -> DataFrame:
+    """Score tokenised rows with a stored model, its vocabulary and padding
+    length (nothing is refitted)."""
+    return score_with(load_scorer(spark, version), rows, carry)
+
+
 def text_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities of the stored sarcasm model for the validation rows."""
     version = stored_sarcasm_model(spark, data_dir)

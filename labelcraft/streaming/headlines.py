@@ -1,9 +1,9 @@
 """Streaming scoring of headlines with the stored sarcasm model.
 
 Headlines are read as a stream from Parquet files.  The model, vocabulary
-and padding length are loaded once from the stored model version, never
-refitted; each micro-batch is tokenised, encoded and scored, and the scores
-are appended exactly once to the output table.
+and padding length are loaded once, when the query starts, from the stored
+model version and never refitted; each micro-batch is tokenised, encoded
+and scored, and the scores are appended exactly once to the output table.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labelcraft.functions.text import tokenize_words
-from labelcraft.plans.headlines import KEY, score_headlines
+from labelcraft.plans.headlines import KEY, load_scorer, score_with
 from labelcraft.streaming.sinks import write_batch_once
 
 HEADLINE_TABLE_SCHEMA = (
@@ -31,10 +31,11 @@ def start_headline_scoring_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     stream = spark.readStream.schema(HEADLINE_TABLE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    scorer = load_scorer(spark, model_version)
 
     def score(batch, batch_id: int) -> None:
         rows = batch.where(F.col("headline").isNotNull()).select(KEY, tokenize_words("headline").alias("tokens"))
-        write_batch_once(spark, score_headlines(spark, rows, model_version, []), out, batch_id)
+        write_batch_once(spark, score_with(scorer, rows, []), out, batch_id)
 
     writer = stream.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
