@@ -169,13 +169,16 @@ def sarcasm_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = fit_headline_vocabulary(rows).cache()
     length = padding_length(rows)
     encoded = encode(rows.withColumn("label", F.col("is_sarcastic").cast("double")), vocabulary, length, ["label", "split"])
-    data = right_sized(encoded, rows.count(), TEXT_ROWS_PER_PARTITION).persist()
+    data = encoded.persist()
+    train_rows = min(rows.count(), N_TRAIN)
+    train = right_sized(data.where(F.col("split") == "train"), train_rows, TEXT_ROWS_PER_PARTITION).persist()
     try:
-        model = text_classifier(TextModelSettings(vocabulary_size=NUM_WORDS - 1)).fit(data.where(F.col("split") == "train"))
+        model = text_classifier(TextModelSettings(vocabulary_size=NUM_WORDS - 1)).fit(train)
         scored = model.transform(data).select("split", "label", vector_to_array("probability")[1].alias("p"))
         summary = split_summary(scored, "split", "label", "p", ["train", "validation"]).cache()
         summary.count()
     finally:
+        train.unpersist()
         data.unpersist()
     model_store.save_version(
         spark,
