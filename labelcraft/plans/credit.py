@@ -339,27 +339,6 @@ FROM credit_applications ORDER BY application_id LIMIT 10
 """
 
 
-def _typed_field_sql(i: int, name: str, integer: bool) -> tuple[str, str]:
-    raw = f"f[{i + 1}]"
-    pattern = "[+-]?[0-9]+" if integer else r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
-    target = "INTEGER" if integer else "DOUBLE"
-    typed = f"CASE WHEN regexp_full_match({raw}, '{pattern}') THEN TRY_CAST({raw} AS {target}) END"
-    value = f"CASE WHEN {raw} = '' THEN NULL ELSE {typed} END AS \"{name}\""
-    ok = f"({raw} = '' OR ({typed}) IS NOT NULL)"
-    return value, ok
-
-
-_CREDIT_FIELDS = [_typed_field_sql(i, f.name, f.dataType.typeName() == "integer") for i, f in enumerate(CREDIT_SCHEMA.fields)]
-
-TYPED_CREDIT_LINES_SQL = f"""
-SELECT file_name, line_no, {", ".join(v for v, _ in _CREDIT_FIELDS)}
-FROM (SELECT file_name, line_no, line, string_split(line, ',') AS f FROM credit_csv_lines)
-WHERE line <> '{",".join(CREDIT_SCHEMA.names)}'
-  AND trim(line) <> ''
-  AND len(f) = {len(CREDIT_SCHEMA.fields)}
-  AND {" AND ".join(ok for _, ok in _CREDIT_FIELDS)}
-"""
-
 
 def credit_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per field of the credit schema: rows, nulls, minimum, maximum and

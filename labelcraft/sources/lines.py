@@ -5,7 +5,10 @@ read by exactly one task, in order, so the rows of a block carry consecutive
 ``monotonically_increasing_id`` values.  A tiny aggregation gives each block
 its first id and row count; a running sum over the blocks of a file gives
 the block's line offset.  The big table is never shuffled: the per-block
-table (one row per split) is broadcast after a size check.
+table is broadcast.  It has one row per file split, and a split holds up to
+``spark.sql.files.maxPartitionBytes`` (128 MB by default), so 100 TB of text
+gives under a million rows of four small fields: a proven bound, with no
+extra pass over the text to count it.
 """
 
 from __future__ import annotations
@@ -13,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelcraft.operators.joins import broadcast_if_small
-
 
 def with_file_position(scan: DataFrame) -> DataFrame:
     """Add ``__path``, ``file_name``, ``__block`` and ``__seq`` to a file scan.
@@ -45,7 +46,7 @@ def number_lines(positioned: DataFrame) -> DataFrame:
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
     )
     joined = positioned.join(
-        broadcast_if_small(offsets),
+        F.broadcast(offsets),
         (F.col("__path") == F.col("__opath")) & (F.col("__block") == F.col("__oblock")),
     )
     line_no = (F.col("__offset") + F.col("__seq") - F.col("__first") + 1).cast("int")
