@@ -115,3 +115,27 @@ def report(job: str, **values) -> dict:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         files.write_text(spark, f"{workspace_root(spark)}/reports/{job}/{stamp}-{uuid.uuid4().hex[:8]}.json", text)
     return entry
+
+
+def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Spark settings sized for a run over ``input_bytes`` of input on
+    ``total_cores`` executor cores; pass them to the session builder.
+
+    * Shuffles start with about one partition per ``partition_bytes`` of input
+      (at least two per core) and adaptive execution merges small ones and
+      splits partitions of very frequent keys in joins.
+    * Scans read splits of ``partition_bytes``, which also bounds the
+      per-split tables used for line numbers.
+    * Tables up to 64 MB may be broadcast by the planner on its own; the
+      library broadcasts its lookup tables only after checking their size.
+    """
+    shuffle_partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }

@@ -114,3 +114,13 @@ def test_promote_if_better_saves_keeps_and_replaces(spark, tmp_path):
     d = model_store.promote_if_better(spark, store, second, 0.9, saved_score)
     assert d["promoted"] and d["kept_score"] == 0.9
     assert model_store.current_version(spark, store) != v1
+
+
+def test_cluster_settings_scale_with_input():
+    from labelcraft.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**2, total_cores=8)
+    big = cluster_settings(100 * 1024**4, total_cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
