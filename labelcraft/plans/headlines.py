@@ -159,13 +159,10 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_by_position(rows, [KEY], N_TRAIN)
 
 
-def sarcasm_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the sarcasm classifier, validate it, and store it with its
-    vocabulary and padding length.  Returns ``(split, rows, log_loss,
-    accuracy)``; start and end times are reported."""
-    job = "sarcasm_detection"
-    started = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
-    rows = labelled_rows(spark, data_dir)
+def train_sarcasm_model(spark: SparkSession, rows: DataFrame):
+    """Fit vocabulary, padding length and classifier on the labelled rows'
+    training split.  Returns ``(model, vocabulary, length, summary)`` where
+    ``summary`` is ``(split, rows, log_loss, accuracy)`` for both splits."""
     vocabulary = fit_headline_vocabulary(rows).cache()
     length = padding_length(rows)
     encoded = encode(rows.withColumn("label", F.col("is_sarcastic").cast("double")), vocabulary, length, ["label", "split"])
@@ -180,6 +177,16 @@ def sarcasm_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         train.unpersist()
         data.unpersist()
+    return model, vocabulary, length, summary
+
+
+def sarcasm_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the sarcasm classifier, validate it, and store it with its
+    vocabulary and padding length.  Returns ``(split, rows, log_loss,
+    accuracy)``; start and end times are reported."""
+    job = "sarcasm_detection"
+    started = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
+    model, vocabulary, length, summary = train_sarcasm_model(spark, labelled_rows(spark, data_dir))
     model_store.save_version(
         spark,
         store_path(spark, data_dir),
@@ -192,6 +199,45 @@ def sarcasm_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def sarcasm_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a new sarcasm model and keep it only when it is strictly more
+    accurate than the stored one on the same held-out rows.
+
+    The stored model scores those rows with its own vocabulary and padding
+    length.  Rows are the validation split; when it is empty (fewer labelled
+    rows than the training size) the training rows are compared instead.
+    Returns one row: ``compared_on, rows, challenger_accuracy,
+    saved_accuracy, promoted, kept_accuracy``.
+    """
+    rows = labelled_rows(spark, data_dir)
+    model, vocabulary, length, summary = train_sarcasm_model(spark, rows)
+    by_split = {r["split"]: r for r in summary.collect()}
+    compared_on = "validation" if by_split["validation"]["rows"] > 0 else "train"
+    held = rows.where(F.col("split") == compared_on).select(KEY, "tokens", F.col("is_sarcastic").cast("double").alias("label"))
+    scorer = (model, vocabulary, length, NUM_WORDS)
+
+    def accuracy_of(scored: DataFrame) -> float | None:
+        ok = (F.col("prediction").cast("double") == F.col("label")).cast("double")
+        return scored.agg(F.avg(ok).alias("a")).first()["a"]
+
+    challenger = accuracy_of(score_with(scorer, held, ["label"]))
+    decision = model_store.promote_if_better(
+        spark,
+        store_path(spark, data_dir),
+        model,
+        challenger,
+        lambda version: accuracy_of(score_with(load_scorer(spark, version), held, ["label"])),
+        tables={"vocabulary": vocabulary},
+        meta={"sequence_length": length, "num_words": NUM_WORDS},
+    )
+    report("sarcasm_model_promotion", compared_on=compared_on, **decision)
+    return spark.createDataFrame(
+        [(compared_on, by_split[compared_on]["rows"], challenger, decision["saved_score"], decision["promoted"], decision["kept_score"])],
+        "compared_on string, rows bigint, challenger_accuracy double, saved_accuracy double, "
+        "promoted boolean, kept_accuracy double",
+    )
+
+
 def stored_sarcasm_model(spark: SparkSession, data_dir: str) -> str:
     store = store_path(spark, data_dir)
     if model_store.current_version(spark, store) is None:

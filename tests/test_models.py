@@ -121,3 +121,15 @@ def test_embed_tokens_is_bounded_and_reproducible(spark, sf0001):
     assert first and set(first) <= vocabulary
     assert all(len(v) == 8 for v in first.values())
     assert first == second
+
+
+def test_sarcasm_promotion_keeps_an_equal_model(spark, sf0001):
+    from labelcraft.plans import headlines
+
+    first = headlines.sarcasm_model_promotion(spark, sf0001).first()
+    second = headlines.sarcasm_model_promotion(spark, sf0001).first()
+    assert first["challenger_accuracy"] is not None
+    assert second["saved_accuracy"] is not None
+    # Same data and settings give the same model: a tie keeps the stored one.
+    assert second["promoted"] is False
+    assert second["kept_accuracy"] == second["saved_accuracy"]
