@@ -66,3 +66,19 @@ def test_token_lookup_shuffles_rows_once(spark, sf001):
     text = encoded._jdf.queryExecution().sparkPlan().toString()
     assert text.count("Exchange hashpartitioning(row_id") == 1
     assert "BroadcastHashJoin" in text
+
+
+def test_line_numbers_do_not_shuffle_lines(spark, tmp_path):
+    from labelcraft.sources.csv import scan_csv_typed
+
+    path = tmp_path / "credit_1.csv"
+    path.write_text("a,b\n1,2\n3,4\n", encoding="utf-8")
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    schema = StructType([StructField("a", IntegerType()), StructField("b", IntegerType())])
+    text = plan_text(scan_csv_typed(spark, str(path), schema))
+    # The lines meet their per-split offsets in a broadcast join; the lines
+    # themselves are never exchanged.
+    assert "BroadcastHashJoin" in text
+    assert "SortMergeJoin" not in text
+    assert "ShuffledHashJoin" not in text
