@@ -64,7 +64,8 @@ def matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_dictionary(rows: DataFrame) -> DataFrame:
     """Team and city dictionaries over the given rows, cached: it is small and
-    used by every encoding step."""
+    used by every encoding step.  Repeated rows do not change the distinct
+    values, so callers pass the stored rows rather than de-duplicated ones."""
     return fit_dictionary(distinct_values([rows], DOMAINS)).cache()
 
 
@@ -171,7 +172,7 @@ def match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     teams and city, start time in epoch seconds and the innings statistics.
     Exact repeats count once; rows with any null are left out and counted."""
     rows = matches(spark, data_dir).dropDuplicates()
-    encoded = encode(rows, match_dictionary(rows)).withColumn("start_seconds", start_seconds())
+    encoded = encode(rows, match_dictionary(matches(spark, data_dir))).withColumn("start_seconds", start_seconds())
     cols = ["team_1_code", "team_2_code", "city_code", "avg_wind_speed", "avg_humidity", "start_seconds", *INNINGS_STATS]
     valid = all_valid([*cols, LABEL])
     counts = encoded.agg(F.count(F.lit(1)).alias("n"), F.sum(valid.cast("long")).alias("kept")).first()
@@ -220,7 +221,7 @@ def match_outcome_promoted(spark: SparkSession, data_dir: str, num_trees: int =
     """
     job = "match_outcome_promoted"
     rows = matches(spark, data_dir).dropDuplicates()
-    dictionary = match_dictionary(rows)
+    dictionary = match_dictionary(matches(spark, data_dir))
     data, kept = _labelled_counted(encode(rows, dictionary), PROMOTED_FEATURES, job)
     train = right_sized(data.where(F.col("source_file") == TRAIN_FILE), kept).persist()
     test = data.where(F.col("source_file") == TEST_FILE)
@@ -260,7 +261,9 @@ def match_outcome_auc(spark: SparkSession, data_dir: str, num_trees: int = 200,
     because their start time did not parse."""
     job = "match_outcome_auc"
     rows = matches(spark, data_dir).dropDuplicates()
-    encoded = encode(rows, match_dictionary(rows)).withColumn("start_seconds", start_seconds(trim_date=True))
+    encoded = encode(rows, match_dictionary(matches(spark, data_dir))).withColumn(
+        "start_seconds", start_seconds(trim_date=True)
+    )
     unparsed = encoded.where(F.col("start_seconds").isNull()).count()
     report(job, skipped_unparsable_dates=unparsed)
     data, kept = _labelled_counted(encoded, TIMED_FEATURES, job)
