@@ -13,7 +13,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.ones(1, dtype=np.uint64)
 
 
-def _byte_table(separators: list[tuple[int, int]]) -> np.ndarray:
+def byte_table(separators: list[tuple[int, int]]) -> np.ndarray:
     table = np.ones(256, dtype=bool)
     for low, high in separators:
         table[low : high + 1] = False
@@ -22,8 +22,8 @@ def _byte_table(separators: list[tuple[int, int]]) -> np.ndarray:
 
 # Bytes that belong to words: all but ASCII white space, or only ASCII letters
 # and digits together with every non-ASCII character.
-SPACED = _byte_table([(0x20, 0x20), (0x09, 0x0D)])
-ALPHANUMERIC = _byte_table([(0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F)])
+SPACED = byte_table([(0x20, 0x20), (0x09, 0x0D)])
+ALPHANUMERIC = byte_table([(0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F)])
 
 
 def text_bytes(text: str | None, lower: bool = True) -> np.ndarray:
