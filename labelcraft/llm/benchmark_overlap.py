@@ -81,8 +81,8 @@ def _windows_found(occurrences: DataFrame, shingles: DataFrame) -> DataFrame:
 
 
 def benchmark_words(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per row of ``documents(doc_id, text)``: ``doc_id, n_words, n_hit,
-    n_items, items_sha256, contaminated``.
+    """One row per row of ``documents(doc_id, text)``: ``doc_id, digest,
+    n_words, n_hit, n_items, items_sha256, contaminated``.
 
     A window is ``WINDOW_WORDS`` consecutive words of an item of
     ``benchmark(item_id, text)``; a shorter item is one window. ``n_hit``
@@ -91,7 +91,8 @@ def benchmark_words(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     digests their ids. Texts without words, null ones included, neither hit
     nor are hit. Repeated rows each get the same result. The words of an item
     without an id count as hits, but it is in no list. An empty benchmark
-    leaves every document clean. Other columns are ignored.
+    leaves every document clean. ``digest`` tells rows of the same id apart.
+    Other columns are ignored.
     """
     shingles, of_texts = _benchmark_windows(benchmark)
     occurrences = _occurrences(documents, shingles)
@@ -109,11 +110,11 @@ def benchmark_words(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = rows.join(facts.alias("f"), F.expr("o.id <=> f.id and o.digest = f.digest"), "left")
     ids = F.coalesce("ids", F.array().cast("array<string>"))
     return rows.select(
-        F.col("o.id").alias("doc_id"), F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.col("o.id").alias("doc_id"), "o.digest", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.size(ids).cast("long").alias("n_items"), F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"),
     )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of all ``documents`` that repeat passages of ``benchmark``."""
-    return benchmark_words(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return benchmark_words(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).drop("digest")

@@ -108,13 +108,6 @@ def rated_documents(documents: DataFrame, max_documents: int = 20, min_own_perce
     return rows.withColumnRenamed("id", "doc_id")
 
 
-def good_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that the quality rules keep, unchanged."""
-    rejected = stored(rated_documents(documents).where("not kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct())
-    same = documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(documents["text"]) == F.col("_digest"))
-    return documents.join(rejected, same, "left_anti")
-
-
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdicts of all ``documents``."""
     rated = rated_documents(read_table(spark, data_dir, "documents"))
