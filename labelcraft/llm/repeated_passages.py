@@ -36,6 +36,7 @@ MAP_BITS = 1 << 28  # 32 MB; a fuller map lets more suffixes through, with equal
 MAP_PARTS = 256
 BLOCK_BYTES = 1 << 20
 SORTED_AT_ONCE = 1_500_000
+SETTLED_AT_ONCE = 2_000_000
 NO_ID = np.iinfo(np.int64).max
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -49,7 +50,7 @@ def _blocks(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.
     ends = np.cumsum([len(t) for t in texts])
     for _, rows in pd.Series(range(len(texts))).groupby(ends // BLOCK_BYTES):
         part = texts[rows.iloc[0] : rows.iloc[-1] + 1]
-        yield batch.iloc[rows], np.frombuffer(b"".join(part), dtype=np.uint8), np.cumsum([len(t) for t in part])
+        yield batch.iloc[rows].assign(place=rows.to_numpy()), np.frombuffer(b"".join(part), dtype=np.uint8), np.cumsum([len(t) for t in part])
 
 
 class Names:
@@ -147,13 +148,28 @@ def _settled(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _suspects(known, partitions: int) -> Callable:
-    """Repeated suffixes settled within a batch (part -1), and the first of
-    each name for the sorted partitions."""
+    """Repeated suffixes that a task settles by itself, and the first of each
+    name for the partition that sorts it."""
+
+    def settled(names: list[np.ndarray], owners: list[np.ndarray], places: list[np.ndarray], docs: np.ndarray) -> pd.DataFrame:
+        names, owners, places = map(np.concatenate, (names, owners, places))
+        later, first = _settled(names, docs[owners, 0])
+        rows = [(d % partitions, i, d, p, None, None, None) for i, d, p in _by_document(*docs[owners[later]].T, places[later])]
+        # In text order, neighbours share their document and compress well.
+        first = np.sort(first)
+        part = (names[first] % np.uint64(partitions)).astype(np.int64)
+        first = first[np.argsort(part, kind="stable")]
+        cuts = np.searchsorted(np.sort(part), np.arange(partitions + 1))
+        for k, own in ((k, first[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a):
+            present, owner = np.unique(owners[own], return_inverse=True)
+            packed_parts = (places[own].astype(np.uint32), names[own], owner.astype(np.uint32), docs[present])
+            rows.append((k, 0, 0, *(x.tobytes() for x in packed_parts)))
+        return pd.DataFrame(rows, columns=COLUMNS)
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = known.value
         for batch in batches:
-            names, ids, digests, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            docs, held = batch[["id", "digest"]].to_numpy(np.int64), ([], [], [])
             for rows, data, ends in _blocks(batch):
                 begins = np.concatenate([[0], ends[:-1]])
                 named = Names(data)
@@ -161,33 +177,32 @@ def _suspects(known, partitions: int) -> Callable:
                 spot = values % np.uint64(MAP_BITS)
                 repeated = (bits[spot >> np.uint64(3)] >> (7 - (spot & np.uint64(7))).astype(np.uint8)) & 1 == 1
                 starts, owner = starts[repeated], owner[repeated]
-                names.append(named.at(starts, MIN_BYTES))
-                ids.append(rows["id"].to_numpy(np.int64)[owner])
-                digests.append(rows["digest"].to_numpy(np.int64)[owner])
-                places.append(starts - begins[owner])
-            names, ids, digests, places = map(np.concatenate, (names, ids, digests, places))
-            later, first = _settled(names, ids)
-            local = _by_document(ids[later], digests[later], places[later])
-            yield pd.DataFrame([(-1, i, d, p, None, None, None) for i, d, p in local], columns=COLUMNS)
-            part = (names[first] % np.uint64(partitions)).astype(np.int64)
-            first = first[np.argsort(part, kind="stable")]
-            cuts = np.searchsorted(np.sort(part), np.arange(partitions + 1))
-            pieces = [(k, first[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            yield pd.DataFrame(
-                [(k, 0, 0, places[x].astype(np.uint32).tobytes(), names[x].tobytes(), ids[x].tobytes(), digests[x].tobytes()) for k, x in pieces], columns=COLUMNS
-            )
+                for values, into in zip((named.at(starts, MIN_BYTES), rows["place"].to_numpy()[owner], starts - begins[owner]), held):
+                    into.append(values)
+                if sum(map(len, held[0])) > SETTLED_AT_ONCE:
+                    yield settled(*held, docs)
+                    held = ([], [], [])
+            if held[0]:
+                yield settled(*held, docs)
 
     return suspects
 
 
-COLUMNS = ["part", "id", "digest", "places", "names", "ids", "digests"]
+COLUMNS = ["part", "id", "digest", "places", "names", "owners", "documents"]
 
 
 def _sorted_part(rows: pd.DataFrame) -> pd.DataFrame:
-    joined = lambda column, kind: np.frombuffer(b"".join(rows[column]), dtype=kind)
-    ids, digests = joined("ids", np.int64), joined("digests", np.int64)
-    later, _ = _settled(joined("names", np.uint64), ids)
-    return pd.DataFrame(_by_document(ids[later], digests[later], joined("places", np.uint32)[later]), columns=["id", "digest", "places"])
+    """Repeated suffixes of one partition, beside those that were settled before."""
+    done, rows = rows[rows["names"].isna()], rows[rows["names"].notna()]
+    found = list(done[["id", "digest", "places"]].itertuples(index=False, name=None))
+    if len(rows):
+        docs = [np.frombuffer(x, dtype=np.int64).reshape(-1, 2) for x in rows["documents"]]
+        first = np.cumsum([0, *map(len, docs)])
+        owners = np.concatenate([np.frombuffer(x, dtype=np.uint32) + n for x, n in zip(rows["owners"], first)]).astype(np.int64)
+        docs, names, places = np.concatenate(docs), np.frombuffer(b"".join(rows["names"]), np.uint64), np.frombuffer(b"".join(rows["places"]), np.uint32)
+        later, _ = _settled(names, docs[owners, 0])
+        found += _by_document(*docs[owners[later]].T, places[later])
+    return pd.DataFrame(found, columns=["id", "digest", "places"])
 
 
 def _cut(texts: pd.Series, places: pd.Series, copied: pd.Series) -> pd.DataFrame:
@@ -229,10 +244,9 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     known = spark.sparkContext.broadcast(repeated_anchor_map(originals))
     size = originals.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(size // (4 * SORTED_AT_ONCE)) + 1
-    schema = "part int, id long, digest long, places binary, names binary, ids binary, digests binary"
-    found = stored(originals.mapInPandas(_suspects(known, partitions), schema))
-    across = found.where("part >= 0").groupBy("part").applyInPandas(_sorted_part, "id long, digest long, places binary")
-    repeated = found.where("part = -1").select("id", "digest", "places").unionByName(across)
+    schema = "part long, id long, digest long, places binary, names binary, owners binary, documents binary"
+    found = originals.mapInPandas(_suspects(known, partitions), schema)
+    repeated = found.groupBy("part").applyInPandas(_sorted_part, "id long, digest long, places binary")
     repeated = repeated.groupBy("id", "digest").agg(F.collect_list("places").alias("places"), F.lit(False).alias("copied"))
     marks = stored(repeated.unionByName(copies.select("id", "digest", F.lit(None).cast("array<binary>").alias("places"), F.lit(True).alias("copied"))))
 
