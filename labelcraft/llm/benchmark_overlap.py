@@ -54,7 +54,8 @@ def _occurrences(documents: DataFrame, shingles: DataFrame) -> DataFrame:
     rows = rows.select("*", F.size("words").alias("n_words"), F.explode(F.sequence(F.lit(-1), F.size("words") - 1)).alias("at"))
     fits = lambda size: (F.col("at") >= 0) & (F.col("at") + size <= F.col("n_words"))
     hashes = [F.when(fits(s), _shingle(s)) for s in sizes] or [F.lit(None).cast("long")]
-    column = hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))
+    of_document = F.array(F.lit(None).cast("long"))
+    column = hashes[0] if len(hashes) == 1 else F.explode(F.when(F.col("at") < 0, of_document).otherwise(F.array(*hashes)))
     placed = rows.select(*DOCUMENT, "n_words", "at", column.alias("shingle"))
     known = broadcast_if_small(stored(shingles.select("shingle").distinct()).withColumn("known", F.lit(True)))
     found = placed.join(known, "shingle", "left").where("known or at = -1")

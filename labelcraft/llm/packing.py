@@ -27,6 +27,7 @@ from labelcraft.session import read_table
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 SHARD_PIECES = 1 << 14
+DONORS = 64
 CACHED_WORDS = 1_500_000
 WORD_END = re.compile(rb"(?<=[a-z0-9])(?=[.,][ \n])")
 
@@ -110,22 +111,28 @@ def local_search(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.nda
     """Empty bins while the free space of underfull ones allows it.
 
     The emptiest bin gives pieces to fuller ones: by a move, in exchange for a
-    smaller piece, or two pieces for one. Each step makes the sum of squared
-    fills larger, so the search ends.
+    smaller piece, or two pieces for one. If it can't, the next bin tries, which
+    may open a way for the first. Each step makes the sum of squared fills
+    larger, so the search ends; it also does once ``DONORS`` bins in a row fail.
     """
     bins = bins.copy()
     fill = np.bincount(bins, lengths, minlength=int(bins.max(initial=-1)) + 1).astype(np.int64)
-    closed = np.zeros(len(fill), dtype=bool)
+    tried: list[int] = []
     while True:
-        free = np.where((fill > 0) & (fill < capacity) & ~closed, capacity - fill, 0)
-        donor = int(free.argmax()) if len(free) else 0
-        if not len(free) or free.sum() - free[donor] < fill[donor] or free[donor] == 0:
+        free = np.where((fill > 0) & (fill < capacity), capacity - fill, 0)
+        emptiest = int(free.argmax()) if len(free) else 0
+        if not len(free) or free.sum() - free[emptiest] < fill[emptiest] or len(tried) == DONORS:
             return bins
-        own = np.flatnonzero(bins == donor)
-        others = np.flatnonzero((free[bins] > 0) & (bins != donor))
-        pairs = [(a, b) for n, a in enumerate(own[:64]) for b in own[n + 1 : 64]]
+        waiting = free.copy()
+        waiting[tried] = 0
+        donor = int(waiting.argmax())
+        if not waiting[donor]:
+            return bins
+        fuller = (free > 0) & (fill >= fill[donor])
+        fuller[donor] = False
+        own, others, targets = np.flatnonzero(bins == donor)[:64], np.flatnonzero(fuller[bins]), np.flatnonzero(fuller)
+        pairs = [(a, b) for n, a in enumerate(own) for b in own[n + 1 :]]
         sums = np.array([lengths[a] + lengths[b] for a, b in pairs], dtype=np.int64)
-        targets = np.flatnonzero((free > 0) & (np.arange(len(free)) != donor))
         move = _best_exchange(lengths[own], np.zeros(len(targets), dtype=np.int64), free[targets])
         one, two = (_best_exchange(x, lengths[others], free[bins[others]]) for x in (lengths[own], sums))
         if move:
@@ -135,8 +142,9 @@ def local_search(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.nda
         elif two:
             given, taken, target = list(pairs[two[1]]), [others[two[2]]], bins[others[two[2]]]
         else:
-            closed[donor] = True
+            tried.append(donor)
             continue
+        tried = []
         bins[given], bins[taken] = target, donor
         gain = int(lengths[given].sum() - lengths[taken].sum())
         fill[target] += gain

@@ -92,9 +92,10 @@ def _dictionaries(labelled: DataFrame, min_share: float = 0.05, min_lift: float
     counts = words.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
     counts = stored(counts.where(F.length("word") <= 40))
     lift = F.col("t") / toxic >= min_lift * (F.col("o") + 1) / ordinary
+    lift &= F.col("t") >= max(3, min_share * toxic)
     top = lambda frame, count, n: [r["word"] for r in frame.orderBy(F.desc(count), "word").limit(n).collect()]
-    typical = " ".join(top(counts.where(lift & (F.col("t") >= max(3, min_share * toxic))), "t", 500)).encode()
-    common = " ".join(reversed(top(counts, "o", 4000))).encode()
+    typical = " ".join(top(counts.where(lift), "t", 500)).encode()
+    common = " ".join(reversed(top(counts.where(~lift), "o", 4000))).encode()
     background, more = common[-BACKGROUND_BYTES:], common[:-BACKGROUND_BYTES]
     filler = (more or b" ")[-len(typical) :].rjust(len(typical)) if typical else b""
     return CompressionModel(b" " + typical + b" " + background, b" " + filler + b" " + background)
