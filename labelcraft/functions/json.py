@@ -18,13 +18,17 @@ def parsed_body(body: Column | str) -> Column:
     """The body as a VARIANT when it is one complete JSON object, else null.
 
     Bodies that are null, truncated, not JSON, not an object, or followed by
-    trailing text all give null.
+    trailing text all give null, and so does one that repeats a key.
+
+    The parser stops after the first complete value. Text after it shows when
+    the body is read as an element of an array and as a member of an object.
     """
     text = col_(body)
     value = F.try_parse_json(text)
     is_object = F.schema_of_variant(value).startswith("OBJECT")
-    closed = F.regexp_replace(text, r"\s+$", "").endswith("}")
-    return F.when(is_object & closed, value)
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(is_object & element.isNotNull() & member.isNotNull(), value)
 
 
 def string_field(variant: Column, key: str) -> Column:

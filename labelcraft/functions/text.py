@@ -23,12 +23,13 @@ def col_(c: Column | str) -> Column:
 
 
 def concat_with_space(first: Column | str, second: Column | str) -> Column:
-    """``first + ' ' + second`` with spaces stripped from both ends.
+    """``first + ' ' + second`` with white space stripped from both ends.
 
     Inner spaces are kept, so a date padded on the right still leaves a double
     space before the time.  A null part gives null.
     """
-    return F.trim(F.concat(col_(first), F.lit(" "), col_(second)))
+    joined = F.concat(col_(first), F.lit(" "), col_(second))
+    return F.regexp_replace(joined, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
 
 
 def prefix_entity(entity: Column | str, sentence: Column | str, sep: str = " ") -> Column:

@@ -95,7 +95,7 @@ def exact_auc(df: DataFrame, by: Sequence[str], label: str, score: str) -> DataF
         F.sum("pos").alias("__p"),
         F.sum("neg").alias("__n"),
     )
-    auc = F.when((F.col("__p") > 0) & (F.col("__n") > 0), F.col("__u") / (F.col("__p") * F.col("__n")))
+    auc = F.when((F.col("__p") > 0) & (F.col("__n") > 0), F.col("__u") / F.col("__p") / F.col("__n"))
     return agg.select(*by, auc.alias("auc"))
 
 
@@ -104,7 +104,7 @@ def binned_auc(df: DataFrame, by: Sequence[str], label: str, score: str, num_bin
     computes it by default.
 
     Distinct scores are sorted descending; when there are more than
-    ``num_bins`` of them, runs of ``floor(distinct / num_bins)`` neighbours
+    ``num_bins`` of them, runs of ``ceil(distinct / num_bins)`` neighbours
     are merged into one threshold.  The area is the trapezoid sum through the
     cumulative (false positive rate, true positive rate) points.
     """
@@ -113,9 +113,9 @@ def binned_auc(df: DataFrame, by: Sequence[str], label: str, score: str, num_bin
         return binned_auc(df, keys, label, score, num_bins).drop(*keys)
     ranked = _with_bucket_offsets(_score_counts(df, by, label, score), by)
     sizes = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("__d"))
-    grouping = F.floor(F.col("__d") / num_bins)
+    grouping = F.ceil(F.col("__d") / num_bins)
     binned = ranked.join(sizes, list(by)).withColumn(
-        "bin", F.when(grouping < 2, F.col("rank_desc")).otherwise(F.floor(F.col("rank_desc") / grouping))
+        "bin", F.floor(F.col("rank_desc") / grouping)
     )
     per_bin = binned.groupBy(*by, "bin").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
     upto = Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)

@@ -18,7 +18,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, NGram, SQLTransformer, StringIndexer, VectorAssembler, Word2Vec
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, NGram, SQLTransformer, StringIndexer, VectorAssembler, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
@@ -94,23 +94,22 @@ BOOSTING_ROWS_PER_PARTITION = 7_500
 TEXT_ROWS_PER_PARTITION = 5_000
 
 
+# Small inputs use up to this many partitions; larger ones get one for each
+# LARGE_PARTITION_ROWS rows, so the count stays moderate at any size.
+SMALL_PARTITIONS = 64
+LARGE_PARTITION_ROWS = 1_000_000
+
+
 def right_sized(df: DataFrame, rows: int, rows_per_partition: int = FOREST_ROWS_PER_PARTITION) -> DataFrame:
     """Partition training rows for a learner that makes many passes.
 
-    Small inputs (which adaptive execution tends to squeeze into one
-    partition) are spread over up to one partition per core; inputs whose
-    partitions are thinner than ``rows_per_partition`` are coalesced.  Large
-    inputs keep their partitioning.
+    The number of partitions follows from ``rows`` alone, and rows are dealt
+    and ordered by their values. A seeded learner therefore sees the same
+    partitions on every cluster and under every shuffle setting.
     """
-    enough = max(1, -(-rows // rows_per_partition))
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    target = min(enough, cores)
-    current = df.rdd.getNumPartitions()
-    if current < target:
-        return df.repartition(target)
-    if current > enough:
-        return df.coalesce(enough)
-    return df
+    count = max(1, min(SMALL_PARTITIONS, -(-rows // rows_per_partition)), -(-rows // LARGE_PARTITION_ROWS))
+    values = [c for c, kind in df.dtypes if not kind.startswith(("vector", "map", "variant"))]
+    return df.repartition(count, *values).sortWithinPartitions(*values)
 
 
 def tabular_pipeline(feature_cols: Sequence[str], label_col: str, classifier, on_invalid: str = "error") -> Pipeline:
@@ -204,8 +203,7 @@ class TextModelSettings:
     """Settings of the id-sequence classifier."""
 
     vocabulary_size: int
-    bigram_vocabulary: int = 1 << 14
-    min_bigram_df: float = 2.0
+    bigram_features: int = 1 << 17
     reg_param: float = 0.01
     max_iter: int = 100
 
@@ -215,7 +213,8 @@ def text_classifier(settings: TextModelSettings, ids_col: str = "padded", label_
 
     Ids are treated as tokens; the padding id 0 is ignored.  Unigram ids use a
     fixed index (the vocabulary is already numbered) and word order enters
-    through bigrams of consecutive ids.  The model is a logistic regression.
+    through bigrams of consecutive ids, all of which are hashed to
+    ``bigram_features`` places.  The model is a logistic regression.
     """
     unigram_vocab = [str(i) for i in range(1, settings.vocabulary_size + 1)]
     return Pipeline(
@@ -228,12 +227,7 @@ def text_classifier(settings: TextModelSettings, ids_col: str = "padded", label_
             ),
             CountVectorizerModel.from_vocabulary(unigram_vocab, inputCol="__id_tokens", outputCol="__uni"),
             NGram(n=2, inputCol="__id_tokens", outputCol="__bigram_tokens"),
-            CountVectorizer(
-                inputCol="__bigram_tokens",
-                outputCol="__bi",
-                vocabSize=settings.bigram_vocabulary,
-                minDF=settings.min_bigram_df,
-            ),
+            HashingTF(inputCol="__bigram_tokens", outputCol="__bi", numFeatures=settings.bigram_features),
             VectorAssembler(inputCols=["__uni", "__bi"], outputCol="__features"),
             LogisticRegression(
                 featuresCol="__features",

@@ -205,14 +205,14 @@ def sarcasm_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stored model scores those rows with its own vocabulary and padding
     length.  Rows are the validation split; when it is empty (fewer labelled
-    rows than the training size) the training rows are compared instead.
+    rows than the training size) a stored model stays.
     Returns one row: ``compared_on, rows, challenger_accuracy,
     saved_accuracy, promoted, kept_accuracy``.
     """
     rows = labelled_rows(spark, data_dir)
     model, vocabulary, length, summary = train_sarcasm_model(spark, rows)
     by_split = {r["split"]: r for r in summary.collect()}
-    compared_on = "validation" if by_split["validation"]["rows"] > 0 else "train"
+    compared_on = "validation"
     held = rows.where(F.col("split") == compared_on).select(KEY, "tokens", F.col("is_sarcastic").cast("double").alias("label"))
     scorer = (model, vocabulary, length, NUM_WORDS)
 

@@ -4,11 +4,8 @@ Spark file scans do not report line numbers.  Each file split (block) is
 read by exactly one task, in order, so the rows of a block carry consecutive
 ``monotonically_increasing_id`` values.  A tiny aggregation gives each block
 its first id and row count; a running sum over the blocks of a file gives
-the block's line offset.  The big table is never shuffled: the per-block
-table is broadcast.  It has one row per file split, and a split holds up to
-``spark.sql.files.maxPartitionBytes`` (128 MB by default), so 100 TB of text
-gives under a million rows of four small fields: a proven bound, with no
-extra pass over the text to count it.
+the block's line offset.  The table of blocks has one row per file split,
+so Spark normally broadcasts it; with very many small files it may shuffle.
 """
 
 from __future__ import annotations
@@ -46,7 +43,7 @@ def number_lines(positioned: DataFrame) -> DataFrame:
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
     )
     joined = positioned.join(
-        F.broadcast(offsets),
+        offsets,
         (F.col("__path") == F.col("__opath")) & (F.col("__block") == F.col("__oblock")),
     )
     line_no = (F.col("__offset") + F.col("__seq") - F.col("__first") + 1).cast("int")
