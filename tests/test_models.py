@@ -123,14 +123,14 @@ def test_embed_tokens_is_bounded_and_reproducible(spark, sf0001):
     assert first == second
 
 
-def test_sarcasm_promotion_keeps_an_equal_model(spark, sf0001):
+def test_sarcasm_promotion_keeps_the_stored_model_without_held_out_rows(spark, sf0001):
     from labelcraft.plans import headlines
 
     first = headlines.sarcasm_model_promotion(spark, sf0001).first()
     second = headlines.sarcasm_model_promotion(spark, sf0001).first()
     # This table is too small to hold rows out, so nothing can be compared.
     assert first["rows"] == 0 and first["challenger_accuracy"] is None
-    assert second["saved_accuracy"] is not None
-    # Same data and settings give the same model: a tie keeps the stored one.
+    # The first run had nothing stored; the second keeps what the first stored.
+    assert first["promoted"] is True
     assert second["promoted"] is False
     assert second["kept_accuracy"] == second["saved_accuracy"]
