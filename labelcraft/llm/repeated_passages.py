@@ -17,12 +17,14 @@ Whole copies of a text are told apart beforehand by their digest.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from labelcraft.llm import words
 from labelcraft.llm.rows import packed, unpacked
@@ -37,6 +39,7 @@ MAP_PARTS = 256
 BLOCK_BYTES = 1 << 20
 SORTED_AT_ONCE = 1_500_000
 SETTLED_AT_ONCE = 2_000_000
+MAX_BROADCAST_BYTES = 1 << 26
 NO_ID = np.iinfo(np.int64).max
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -147,6 +150,22 @@ def _settled(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order[later], order[~later]
 
 
+def _packed_places(owners: np.ndarray, places: np.ndarray) -> bytes:
+    """Owner and place of suffixes in text order, as compressed steps."""
+    return zlib.compress(np.diff((owners.astype(np.int64) << 32) | places, prepend=0).tobytes(), 1)
+
+
+def _short_names(names: np.ndarray) -> bytes:
+    """The upper seven bytes of names; the lowest decided on the partition."""
+    return names.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 1:].tobytes()
+
+
+def _long_names(short: bytes) -> np.ndarray:
+    names = np.zeros((len(short) // 7, 8), dtype=np.uint8)
+    names[:, 1:] = np.frombuffer(short, dtype=np.uint8).reshape(-1, 7)
+    return names.view("<u8").ravel()
+
+
 def _suspects(known, partitions: int) -> Callable:
     """Repeated suffixes that a task settles by itself, and the first of each
     name for the partition that sorts it."""
@@ -154,7 +173,7 @@ def _suspects(known, partitions: int) -> Callable:
     def settled(names: list[np.ndarray], owners: list[np.ndarray], places: list[np.ndarray], docs: np.ndarray) -> pd.DataFrame:
         names, owners, places = map(np.concatenate, (names, owners, places))
         later, first = _settled(names, docs[owners, 0])
-        rows = [(d % partitions, i, d, p, None, None, None) for i, d, p in _by_document(*docs[owners[later]].T, places[later])]
+        rows = [(d % partitions, i, d, p, None, None) for i, d, p in _by_document(*docs[owners[later]].T, places[later])]
         # In text order, neighbours share their document and compress well.
         first = np.sort(first)
         part = (names[first] % np.uint64(partitions)).astype(np.int64)
@@ -162,8 +181,7 @@ def _suspects(known, partitions: int) -> Callable:
         cuts = np.searchsorted(np.sort(part), np.arange(partitions + 1))
         for k, own in ((k, first[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a):
             present, owner = np.unique(owners[own], return_inverse=True)
-            packed_parts = (places[own].astype(np.uint32), names[own], owner.astype(np.uint32), docs[present])
-            rows.append((k, 0, 0, *(x.tobytes() for x in packed_parts)))
+            rows.append((k, 0, 0, _packed_places(owner, places[own]), _short_names(names[own]), docs[present].tobytes()))
         return pd.DataFrame(rows, columns=COLUMNS)
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,7 +206,7 @@ def _suspects(known, partitions: int) -> Callable:
     return suspects
 
 
-COLUMNS = ["part", "id", "digest", "places", "names", "owners", "documents"]
+COLUMNS = ["part", "id", "digest", "places", "names", "documents"]
 
 
 def _sorted_part(rows: pd.DataFrame) -> pd.DataFrame:
@@ -198,28 +216,36 @@ def _sorted_part(rows: pd.DataFrame) -> pd.DataFrame:
     if len(rows):
         docs = [np.frombuffer(x, dtype=np.int64).reshape(-1, 2) for x in rows["documents"]]
         first = np.cumsum([0, *map(len, docs)])
-        owners = np.concatenate([np.frombuffer(x, dtype=np.uint32) + n for x, n in zip(rows["owners"], first)]).astype(np.int64)
-        docs, names, places = np.concatenate(docs), np.frombuffer(b"".join(rows["names"]), np.uint64), np.frombuffer(b"".join(rows["places"]), np.uint32)
+        steps = [np.cumsum(np.frombuffer(zlib.decompress(x), dtype=np.int64)) for x in rows["places"]]
+        owners, places = np.concatenate([(x >> 32) + n for x, n in zip(steps, first)]), np.concatenate(steps) & 0xFFFFFFFF
+        docs, names = np.concatenate(docs), np.concatenate([_long_names(x) for x in rows["names"]])
         later, _ = _settled(names, docs[owners, 0])
         found += _by_document(*docs[owners[later]].T, places[later])
     return pd.DataFrame(found, columns=["id", "digest", "places"])
 
 
-def _cut(texts: pd.Series, places: pd.Series, copied: pd.Series) -> pd.DataFrame:
-    """What stays of each text, and how much goes in how many runs."""
+@F.pandas_udf(BinaryType())
+def _runs(places: pd.Series) -> pd.Series:
+    """Starts and ends of the bytes that repeated strings cover, from their starts."""
+
+    def merged(found: np.ndarray) -> bytes:
+        starts = np.sort(np.frombuffer(b"".join(found), dtype=np.uint32).astype(np.int64))
+        apart = np.diff(starts) > MIN_BYTES
+        return np.stack([starts[np.append(True, apart)], starts[np.append(apart, True)] + MIN_BYTES], axis=1).tobytes()
+
+    return places.map(merged)
+
+
+def _cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+    """What stays of each text, and how much goes in how many runs; empty runs
+    mark a copy, which goes whole."""
     rows = []
-    for text, found, copy in zip(texts, places, copied):
+    for text, found in zip(texts, runs):
         data = (text or "").encode("utf-8", "replace")
-        if copy and len(data) >= MIN_BYTES:
-            rows.append((b"", len(data), len(data), 1))
-        elif found is None:
-            rows.append((data, len(data), 0, 0))
-        else:
-            starts = np.frombuffer(b"".join(found), dtype=np.uint32).astype(np.int64)
-            edges = np.bincount(starts, minlength=len(data) + 1) - np.bincount(starts + MIN_BYTES, minlength=len(data) + 1)
-            gone = np.cumsum(edges)[:-1] > 0
-            kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
-            rows.append((kept, len(data), len(data) - len(kept), int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))))
+        gone = np.zeros((0, 2), np.int64) if found is None else np.frombuffer(found, np.int64).reshape(-1, 2) if len(found) else np.array([[0, len(data)]])
+        bounds = [0, *gone.ravel().tolist(), len(data)]
+        kept = b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2]))
+        rows.append((kept, len(data), len(data) - len(kept), len(gone)))
     return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
 
@@ -244,16 +270,18 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     known = spark.sparkContext.broadcast(repeated_anchor_map(originals))
     size = originals.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(size // (4 * SORTED_AT_ONCE)) + 1
-    schema = "part long, id long, digest long, places binary, names binary, owners binary, documents binary"
+    schema = "part long, id long, digest long, places binary, names binary, documents binary"
     found = originals.mapInPandas(_suspects(known, partitions), schema)
     repeated = found.groupBy("part").applyInPandas(_sorted_part, "id long, digest long, places binary")
-    repeated = repeated.groupBy("id", "digest").agg(F.collect_list("places").alias("places"), F.lit(False).alias("copied"))
-    marks = stored(repeated.unionByName(copies.select("id", "digest", F.lit(None).cast("array<binary>").alias("places"), F.lit(True).alias("copied"))))
+    repeated = repeated.groupBy("id", "digest").agg(F.collect_list("places").alias("places")).select("id", "digest", _runs("places").alias("runs"))
+    marks = stored(repeated.unionByName(copies.select("id", "digest", F.lit(b"").alias("runs"))))
+    marked = marks.agg(F.sum(F.octet_length("runs") + 64)).first()[0] or 0
+    marks = F.broadcast(marks) if marked <= MAX_BROADCAST_BYTES else marks
 
     rows = packed(documents, id=F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))), digest=F.xxhash64("text"))
     rows = rows.join(marks, ["id", "digest"], "left")
     cut = F.pandas_udf(_cut, "kept binary, n_bytes long, n_removed long, n_spans long")
-    done = rows.select("row", cut(F.col("row").getField("text"), "places", F.coalesce("copied", F.lit(False))).alias("cut"))
+    done = rows.select("row", cut(F.col("row").getField("text"), "runs").alias("cut"))
     return unpacked(done, documents.columns, **{name: F.col("cut").getField(name) for name in ("kept", "n_bytes", "n_removed", "n_spans")})
 
 
