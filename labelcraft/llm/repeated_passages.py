@@ -36,6 +36,9 @@ MIN_BYTES = 50
 ANCHOR_BYTES = 28
 MAP_BITS = 1 << 28  # 32 MB; a fuller map lets more suffixes through, with equal results
 MAP_PARTS = 256
+# Anchors are counted in this many places for each bit, so few meet by chance.
+PLACES_PER_BIT = 32
+PART_PLACES = MAP_BITS * PLACES_PER_BIT // MAP_PARTS
 BLOCK_BYTES = 1 << 20
 SORTED_AT_ONCE = 1_500_000
 SETTLED_AT_ONCE = 2_000_000
@@ -99,27 +102,26 @@ def _anchor_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, data, ends in _blocks(batch):
             _, values, owner = anchored_strings(Names(data), ends)
             change = (np.diff(values, prepend=values[:1] + np.uint64(1)) != 0) | (np.diff(owner, prepend=-1) != 0)
-            places, owner = (values[change] % np.uint64(MAP_BITS)).astype(np.int64), owner[change]
+            places, owner = (values[change] % np.uint64(MAP_BITS * PLACES_PER_BIT)).astype(np.int64), owner[change]
             order = np.lexsort((owner, places))
             places, owner = places[order], owner[order]
             distinct = (np.diff(places, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0)
             found.append(places[distinct])
         places, counts = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_counts=True)
-        cuts = np.searchsorted(places, np.arange(MAP_PARTS + 1) * (MAP_BITS // MAP_PARTS))
-        pack = lambda a, b: ((places[a:b] % (MAP_BITS // MAP_PARTS)).astype(np.uint32) * 2 + (counts[a:b] > 1)).astype(np.uint32).tobytes()
+        cuts = np.searchsorted(places, np.arange(MAP_PARTS + 1) * PART_PLACES)
+        pack = lambda a, b: ((places[a:b] % PART_PLACES).astype(np.uint32) * 2 + (counts[a:b] > 1)).astype(np.uint32).tobytes()
         yield pd.DataFrame({"part": range(MAP_PARTS), "places": [pack(a, b) for a, b in zip(cuts, cuts[1:])]})
 
 
 def _map_part(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One part of the bit map from the anchors of all batches, read in turn."""
-    size = MAP_BITS // MAP_PARTS
-    once, again, part = np.zeros(size, dtype=bool), np.zeros(size, dtype=bool), None
+    once, again, part = np.zeros(PART_PLACES, dtype=bool), np.zeros(MAP_BITS // MAP_PARTS, dtype=bool), None
     for rows in parts:
         part = rows["part"].iloc[0]
         for packed_places in rows["places"]:
             places = np.frombuffer(packed_places, dtype=np.uint32)
             repeated, places = (places & 1).astype(bool), places >> 1
-            again[places[repeated | once[places]]] = True
+            again[places[repeated | once[places]] // PLACES_PER_BIT] = True
             once[places] = True
     yield pd.DataFrame({"part": [part], "bits": [np.packbits(again).tobytes()]})
 
@@ -192,7 +194,7 @@ def _suspects(known, partitions: int) -> Callable:
                 begins = np.concatenate([[0], ends[:-1]])
                 named = Names(data)
                 starts, values, owner = anchored_strings(named, ends)
-                spot = values % np.uint64(MAP_BITS)
+                spot = values % np.uint64(MAP_BITS * PLACES_PER_BIT) // np.uint64(PLACES_PER_BIT)
                 repeated = (bits[spot >> np.uint64(3)] >> (7 - (spot & np.uint64(7))).astype(np.uint8)) & 1 == 1
                 starts, owner = starts[repeated], owner[repeated]
                 for values, into in zip((named.at(starts, MIN_BYTES), rows["place"].to_numpy()[owner], starts - begins[owner]), held):
