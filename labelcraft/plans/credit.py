@@ -42,6 +42,7 @@ from labelcraft.session import dataset_home, fresh_dir, read_table, report
 from labelcraft.sources import model_store
 from labelcraft.sources.csv import CREDIT_SCHEMA, parse_delimited
 from labelcraft.sources.lines import number_lines, with_file_position
+from labelcraft.sources.sinks import write_table
 
 KEY = "application_id"
 LABEL = "creditability"
@@ -192,16 +193,14 @@ def credit_risk_boosted(spark: SparkSession, data_dir: str, iterations: int = 10
 def credit_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every application (features complete, repeats once) with the
     stored forest and write ``application_id, probability, prediction`` to a
-    new table, which is read back."""
+    table that each run replaces, and read it back."""
     model = stored_forest(spark, data_dir)
     apps = applications(spark, data_dir).where(all_valid(FEATURES)).select(KEY, *FEATURES)
     p = probability_of(model, POSITIVE)
     scored = model.transform(apps).select(
         KEY, p.alias("probability"), F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction")
     )
-    out = fresh_dir(spark, data_dir, "credit_batch_score")
-    scored.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return write_table(scored, f"{dataset_home(spark, data_dir)}/tables/credit_scores")
 
 
 def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +213,7 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         train.unpersist()
     path = fresh_dir(spark, data_dir, "model_store_roundtrip") + "/model"
-    model.write().overwrite().save(path)
+    model.write().save(path)
     reloaded = PipelineModel.load(path)
     apps = applications(spark, data_dir).where(all_valid(FEATURES)).select(KEY, *FEATURES)
     before = model.transform(apps).select(KEY, *FEATURES, probability_of(model, POSITIVE).alias("probability_before"))
@@ -291,7 +290,7 @@ def ingest_credit_csv(spark: SparkSession, paths, out: str, schema: StructType =
         F.when(F.col("__kind") != "row", F.col("value")).alias("raw_line"),
         F.col("__kind").alias("line_kind"),
     )
-    stored.write.mode("overwrite").partitionBy("line_kind").parquet(out)
+    stored.write.partitionBy("line_kind").parquet(out)
     table = spark.read.parquet(out)
     malformed = table.where(F.col("line_kind") == "malformed").count()
     report("credit_csv_ingest", malformed_lines_dropped=malformed, seconds=round(time.time() - started, 3))

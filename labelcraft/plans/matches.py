@@ -28,9 +28,10 @@ from labelcraft.operators.tables import (
     select_features,
     union_all,
 )
-from labelcraft.session import dataset_home, fresh_dir, read_table, report
+from labelcraft.session import dataset_home, read_table, report
 from labelcraft.sources import model_store
 from labelcraft.sources.csv import scan_csv_inferred
+from labelcraft.sources.sinks import write_table
 
 KEY = "game_id"
 LABEL = "winner"
@@ -318,9 +319,7 @@ def match_outcome_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = model.transform(complete).select(
         KEY, "source_file", p.alias("probability"), threshold_class(p).alias("predicted_winner")
     )
-    out = fresh_dir(spark, data_dir, "match_outcome_scores")
-    scored.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return write_table(scored, f"{dataset_home(spark, data_dir)}/tables/match_scores")
 
 
 # ------------------------------------------------------- expected results

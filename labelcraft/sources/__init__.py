@@ -2,13 +2,14 @@
 
 from labelcraft.sources.csv import CREDIT_SCHEMA, count_malformed, scan_csv_inferred, scan_csv_typed
 from labelcraft.sources.jsonl import HEADLINE_SCHEMA, scan_jsonl_glob
-from labelcraft.sources.sinks import append_records, scan_labelled_text, write_table
+from labelcraft.sources.sinks import append_records, read_current, scan_labelled_text, write_table
 
 __all__ = [
     "CREDIT_SCHEMA",
     "HEADLINE_SCHEMA",
     "append_records",
     "count_malformed",
+    "read_current",
     "scan_csv_inferred",
     "scan_csv_typed",
     "scan_jsonl_glob",

@@ -20,6 +20,10 @@ from labelcraft.sources.lines import number_lines
 from labelcraft.streaming.sinks import write_batch_once
 
 
+# A file name is remembered this long after newer files came; Spark's own default is a week.
+REMEMBERED = "36500d"
+
+
 def start_credit_csv_stream(
     spark: SparkSession,
     landing: str,
@@ -35,6 +39,7 @@ def start_credit_csv_stream(
     lines = (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", REMEMBERED)
         .load(landing)
         .select(
             "value",

@@ -2,28 +2,32 @@
 
 Streaming jobs write each micro-batch into its own ``batch_id=<n>`` folder.
 The checkpoint fixes which input rows belong to a batch id, so when a batch
-is run again after a failure or restart it has the same rows; a folder that
-already holds a completed write (``_SUCCESS``) is skipped, so no row is ever
-written twice and nothing is deleted.  Readers read the table folder and
-see the ``batch_id`` partition column.
+is run again after a failure or restart it has the same rows.  An attempt
+writes to a hidden folder of its own and takes its place in the table by one
+rename: whatever an interrupted attempt left is never read, and a batch that
+has its folder is complete and is skipped.  The table must lie in a store
+that renames folders in one step, such as HDFS.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labelcraft.sources import files
 
 
 def write_batch_once(spark: SparkSession, df: DataFrame, table: str, batch_id: int) -> bool:
-    """Append one micro-batch to ``table`` unless it was already written.
+    """Add one micro-batch to ``table`` unless it was already written.
 
     Returns True when rows were written by this call.
     """
     target = f"{table}/batch_id={batch_id}"
-    if files.exists(spark, f"{target}/_SUCCESS"):
+    if files.exists(spark, target):
         return False
-    # The v1 commit protocol publishes files only when the whole write
-    # commits, so an interrupted attempt leaves nothing visible to readers.
-    df.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "1").parquet(target)
+    attempt = f"{table}/_attempts/{batch_id}-{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    if not files.rename(spark, attempt, target):
+        raise OSError(f"could not move {attempt} to {target}")
     return True
