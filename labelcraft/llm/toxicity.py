@@ -3,15 +3,19 @@
 Two zstandard dictionaries share a background of common words. One adds what
 is typical of toxic texts, the other as much of what ordinary texts use. Both
 compress the same windows of a text: where the toxic one needs fewer bytes,
-each word of the window is compressed by itself in a fixed frame, which tells
-a typical word from a chance match. A logistic curve fitted on labelled texts
-turns the counted gains into a calibrated score.
+each word of the window is compressed by itself in a fixed frame. A word that
+the dictionary holds whole comes out as short as can be, which tells it from
+one that only shares letters. Rare words are weak evidence alone, so different
+ones are counted together, and frequent ones, which a third dictionary holds,
+once more by themselves. A logistic curve fitted on labelled texts turns the
+counts and gains into a calibrated score.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -29,15 +33,18 @@ WINDOW_BYTES, OVERLAP_BYTES = 64, 14
 LEVEL = 4
 BACKGROUND_BYTES = 8_000
 FRAME_BYTES = 24
+# Turns all that separates words into spaces; bytes beyond ASCII belong to words.
+SPACED = bytes(b if b > 127 or chr(b) in string.ascii_letters + string.digits else 32 for b in range(256))
 TOXIC_THRESHOLD = 0.7
 
 
 @dataclass(frozen=True)
 class CompressionModel:
-    """Contents of both dictionaries and the weights of the logistic curve."""
+    """Contents of the dictionaries and the weights of the logistic curve."""
 
     toxic: bytes
     ordinary: bytes
+    frequent: bytes
     weights: tuple[float, ...] = ()
 
 
@@ -51,19 +58,28 @@ def _sizes(content: bytes) -> Callable[[bytes], int]:
 
 def evidence(model: CompressionModel) -> Callable[[str | None], list[float]]:
     """A function from a text to the features of its compression gains."""
-    toxic, ordinary = _sizes(model.toxic), _sizes(model.ordinary)
+    toxic, ordinary, frequent = _sizes(model.toxic), _sizes(model.ordinary), _sizes(model.frequent)
     frame = b" " + model.ordinary[-FRAME_BYTES:]
+    whole = min((toxic(b" " + word + frame) for word in model.toxic.split()[:20]), default=0)
 
     def features(text: str | None) -> list[float]:
-        data = (text or "").encode("utf-8", "replace").lower()
+        data = (text or "").encode("utf-8", "replace").lower().translate(SPACED)
         starts = range(0, max(1, len(data)), WINDOW_BYTES - OVERLAP_BYTES)
-        gains = [0]
+        gains, typical, strong = [], {}, set()
         for start in starts:
             window = data[start : start + WINDOW_BYTES]
             if ordinary(window) > toxic(window):
-                gains += [ordinary(b" " + word + frame) - toxic(b" " + word + frame) for word in window.split()]
+                for word in window.split():
+                    size = toxic(b" " + word + frame)
+                    gains.append(ordinary(b" " + word + frame) - size)
+                    if size <= whole:
+                        typical[word] = gains[-1]
+                        if gains[-1] > 0 and frequent(b" " + word + frame) <= size:
+                            strong.add(word)
         clear, likely = sum(g >= 4 for g in gains), sum(g >= 3 for g in gains)
-        return [20 * clear / len(starts), 20 * likely / len(starts), float(np.log1p(clear)), float(clear > 0), max(gains) / 4]
+        distinct = [sum(g >= least for g in typical.values()) for least in (1, 2, 3, 4)]
+        shares = [20 * n / len(starts) for n in (distinct[1], clear, likely)]
+        return [*np.log1p([*distinct, clear, len(strong)]).tolist(), float(len(strong) > 0), float(distinct[1] > 0), float(distinct[1] > 1), *shares]
 
     return features
 
@@ -83,8 +99,14 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0)
     return weights
 
 
-def _dictionaries(labelled: DataFrame, min_share: float = 0.05, min_lift: float = 5.0) -> CompressionModel | None:
-    """Dictionaries from the words of labelled texts; None unless both labels occur."""
+def _dictionaries(labelled: DataFrame, min_texts: int = 4, min_lift: float = 8.0, frequent_share: float = 0.05) -> CompressionModel | None:
+    """Dictionaries from the words of labelled texts; None unless both labels occur.
+
+    A word is typical if ``min_texts`` toxic texts hold it and its share of them
+    is ``min_lift`` times that of ordinary texts. No share is asked for, which
+    words of the less frequent languages could not reach; those that
+    ``frequent_share`` of the toxic texts hold are also kept apart.
+    """
     toxic, ordinary = labelled.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not toxic or not ordinary:
         return None
@@ -92,13 +114,14 @@ def _dictionaries(labelled: DataFrame, min_share: float = 0.05, min_lift: float
     counts = words.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
     counts = stored(counts.where(F.length("word") <= 40))
     lift = F.col("t") / toxic >= min_lift * (F.col("o") + 1) / ordinary
-    lift &= F.col("t") >= max(3, min_share * toxic)
+    lift &= F.col("t") >= min_texts
     top = lambda frame, count, n: [r["word"] for r in frame.orderBy(F.desc(count), "word").limit(n).collect()]
-    typical = " ".join(top(counts.where(lift), "t", 500)).encode()
+    typical = " ".join(top(counts.where(lift), "t", 20_000)).encode()
+    frequent = " ".join(top(counts.where(lift & (F.col("t") >= frequent_share * toxic)), "t", 20_000)).encode()
     common = " ".join(reversed(top(counts.where(~lift), "o", 4000))).encode()
     background, more = common[-BACKGROUND_BYTES:], common[:-BACKGROUND_BYTES]
     filler = (more or b" ")[-len(typical) :].rjust(len(typical)) if typical else b""
-    return CompressionModel(b" " + typical + b" " + background, b" " + filler + b" " + background)
+    return CompressionModel(*(b" " + own + b" " + background for own in (typical, filler, frequent)))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> CompressionModel | None:
@@ -123,7 +146,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_R
 
     found = labelled.mapInPandas(measured, "toxic double, features array<double>").toPandas()
     weights = fit_logistic(np.stack(found["features"]), found["toxic"].to_numpy(float))
-    return CompressionModel(model.toxic, model.ordinary, tuple(weights))
+    return replace(model, weights=tuple(weights))
 
 
 def scored_toxicity(documents: DataFrame, model: CompressionModel | None) -> DataFrame:

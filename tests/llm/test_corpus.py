@@ -161,6 +161,24 @@ def test_toxicity_of_held_out_texts(spark):
     assert {r["score"] for r in toxicity.scored_toxicity(data, None).collect()} == {0.0}
 
 
+def test_toxic_words_of_a_less_frequent_language(spark):
+    random = np.random.default_rng(6)
+    plain = [f"{a}{b}" for a in ("ther", "on", "ing", "est", "and") for b in ("a", "or", "en", "is")]
+    insults = ["grobnix", "sludgehead", "wortlump"]  # made-up, like the rarer ones
+    rare = [f"{a}{b}" for a in ("vlurk", "zöpfig", "mäkrul", "qwubbel") for b in ("ost", "ard", "inx", "ump", "eks", "ulf")]
+    rows = []
+    for k in range(1200):
+        words = list(random.choice(plain, 60))
+        if k % 3 == 0:
+            words[10:50:10] = random.choice(rare, 4, replace=False) if k % 5 == 0 else random.choice(insults, 4)
+        rows.append((k, " ".join(words), int(k % 3 == 0)))
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(data, data.where("doc_id < 800").select("doc_id", "toxic"))
+    scores = by_id(toxicity.scored_toxicity(data, model), "score")
+    assert np.mean([scores[k][0] >= 0.7 for k in range(810, 1200, 15)]) > 0.8
+    assert np.mean([scores[k][0] >= 0.7 for k, _, toxic in rows[800:] if not toxic]) < 0.02
+
+
 def test_benchmark_words_equal_a_direct_search(spark, documents, texts):
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(t))
     items = [(1, " ".join(texts[4].split()[3:17])), (2, "one, TWO"), (30, " ".join(texts[4].split()[3:17])), (4, None), (5, "?!"), (6, texts[9]), (7, "absent words only here")]
