@@ -5,8 +5,7 @@ Lines above the limit are boilerplate; a document that is hardly more than
 boilerplate is depleted and rejected.
 
 Copies of one document must not make its own lines look like boilerplate. A
-line is therefore counted once for each *companion*, the document's other line
-with the smallest hash: copies share it, unrelated documents do not.
+line is therefore counted once for each distinct text, by the hash of the whole.
 """
 
 from __future__ import annotations
@@ -71,8 +70,8 @@ def _measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for text in batch["text"]:
             lines = line_words(text)
-            rows.append((*measures(text), list(lines), list(lines.values()), sorted(lines)[:2]))
-        result = pd.DataFrame(rows, columns=[*MEASURES, "lines", "line_words", "lowest"])
+            rows.append((*measures(text), list(lines), list(lines.values())))
+        result = pd.DataFrame(rows, columns=[*MEASURES, "lines", "line_words"])
         yield pd.concat([batch[["id", "digest", "host"]].reset_index(drop=True), result], axis=1).astype({"id": "Int64"})
 
 
@@ -83,7 +82,7 @@ def rated_documents(documents: DataFrame, max_documents: int = 20, min_own_perce
     than ``max_repeat_percent`` of them in repeated three-word windows. Others
     are kept unless less than ``min_own_percent`` of their words remain once
     lines found in over ``max_documents`` documents of the same ``source`` are
-    removed. ``digest`` tells rows of the same id apart. A null text has no
+    removed; exact copies count as one document. ``digest`` tells rows of the same id apart. A null text has no
     words and fails; null sources form one host; repeated rows get equal
     results. Other columns are ignored.
     """
@@ -91,13 +90,12 @@ def rated_documents(documents: DataFrame, max_documents: int = 20, min_own_perce
         F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"), F.coalesce("source", F.lit("")).alias("host"), "text"
     )
     schema = "id long, digest long, host string, " + "".join(f"{m} long, " for m in MEASURES)
-    measured = stored(texts.mapInPandas(_measured, schema + "lines array<long>, line_words array<long>, lowest array<long>"))
+    measured = stored(texts.mapInPandas(_measured, schema + "lines array<long>, line_words array<long>"))
 
-    lines = measured.select("id", "digest", "host", "lowest", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
-    lines = lines.select("id", "digest", "host", "lowest", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
-    companion = F.when(F.get("lowest", F.lit(0)) == F.col("line"), F.get("lowest", F.lit(1))).otherwise(F.get("lowest", F.lit(0)))
-    counts = lines.select("host", "line", F.coalesce(companion, F.lit(0)).alias("companion")).groupBy("host", "line")
-    common = stored(counts.agg(F.count_distinct("companion").alias("documents")).where(F.col("documents") > max_documents).select("host", "line"))
+    lines = measured.select("id", "digest", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
+    lines = lines.select("id", "digest", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
+    counts = lines.groupBy("host", "line").agg(F.count_distinct("digest").alias("documents"))
+    common = stored(counts.where(F.col("documents") > max_documents).select("host", "line"))
     removed = lines.distinct().join(common, ["host", "line"]).groupBy("id", "digest", "host").agg(F.sum("words").alias("common_words"))
 
     rows = measured.alias("m").join(stored(removed).alias("r"), F.expr("m.id <=> r.id and m.digest = r.digest and m.host = r.host"), "left")

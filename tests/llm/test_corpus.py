@@ -116,6 +116,15 @@ def test_documents_of_boilerplate_are_rejected(spark):
     assert sum(not kept for failed, kept in rated.values() if not failed) > 30
 
 
+def test_pages_of_one_template_are_rejected(spark):
+    template = "\n".join(" ".join(f"menu{line}{chr(97 + k)}" for k in range(10)) for line in "abcdefghijklmno")
+    pages = [(k, f"{template}\nown{chr(97 + k // 26)}{chr(97 + k % 26)} text", "h") for k in range(100)]
+    few = [(200 + k, f"{template}\nown{chr(97 + k)} text", "other") for k in range(20)]
+    rated = by_id(quality.rated_documents(spark.createDataFrame(pages + few + few[:1] * 40, "doc_id long, text string, source string")), "base_failed", "kept")
+    assert {rated[k] for k in range(100)} == {(False, False)}
+    assert {rated[200 + k] for k in range(20)} == {(False, True)}
+
+
 def test_surrogates_keep_kind_format_and_identity(spark):
     # All persons, numbers and the token are made up.
     rows = [
