@@ -8,7 +8,8 @@
    gender and script.
 3. Surrogates that coincide, or that equal an identity found in the texts, are
    drawn anew until all are distinct.
-4. Each occurrence takes the surrogate in its own format.
+4. Each occurrence takes the surrogate in its own format. So do the words of a
+   name where the same document has them without a title.
 """
 
 from __future__ import annotations
@@ -29,15 +30,28 @@ FEMALE = "Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа|Κυρία"
 # Word characters of any script, as a range that is quick to test.
 WORD = r"\w\x{C0}-\x{10FFFF}"
 
+# A word of a name, without the ending of a possessive.
+NAME = r"\p{Lu}(?:(?!['-]s(?!\p{L}))['-]?\p{L})+"
+MENTION = rf"(?<!\p{{L}}){NAME}"
+
+# Phone numbers: groups of three and four digits at the end, a country code and
+# any groups, or ten digits that can be a North American number.
+PHONES = [
+    r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]\d{4}(?!\w)",
+    r"(?<!\w)\+\d(?:[ .-]?\(?\d\)?){7,14}(?!\w)",
+    r"(?<![\w.])[2-9]\d\d[2-9]\d{6}(?!\w)",
+]
+COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 PATTERNS = {
     "email": rf"(?<![{WORD}.%+-])[{WORD}.%+-]++@[{WORD}-]+(?:\.[{WORD}-]+)+",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "secret": r"(?<!\w)(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk|pk|ghp|AKIA)[-_]?[A-Za-z0-9]{16,})(?!\w)",
     "card": r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3}[ .-]\d{4}(?!\w)",
+    "phone": "|".join(PHONES),
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "name": rf"(?=[MHSFГΚ])(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?=[MHSFГΚ])(?<!\p{{L}})(?:{MALE}|{FEMALE})\.? {NAME}(?: {NAME})?",
 }
 SEPARATORS = r"[ ()+.-]"
 NAME_KINDS = ["male", "female", "family"]
@@ -63,7 +77,8 @@ def _kind(value: Column) -> Column:
 def _identity() -> Column:
     """What stays equal however an entity is written."""
     plain = F.lower(F.regexp_replace("part", SEPARATORS, ""))
-    return F.when(F.col("kind") == "phone", F.substring(plain, -10, 10)).when(F.col("kind").isin("email", "address", *NAME_KINDS), F.lower("part")).otherwise(plain)
+    national = F.regexp_replace(F.regexp_replace("part", COUNTRY, ""), SEPARATORS, "")
+    return F.when(F.col("kind") == "phone", F.substring(national, -10, 10)).when(F.col("kind").isin("email", "address", *NAME_KINDS), F.lower("part")).otherwise(plain)
 
 
 def _draw(at: Column) -> Column:
@@ -142,10 +157,22 @@ def _formatted() -> Column:
         return F.when(c.rlike(SEPARATORS) | (later >= F.length(fresh)), c).when(c.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
 
     written = F.array_join(F.transform(places, character), "")
-    name = F.when(F.upper("part") == F.col("part"), F.upper("surrogate")).otherwise(F.initcap("surrogate"))
+    name = _name_like(F.col("part"), F.col("surrogate"))
     return F.when(F.col("kind").isin("email", "address"), F.col("surrogate")).when(F.col("kind").isin(*NAME_KINDS), name).otherwise(written)
 
 
+def _name_like(word: Column, surrogate: Column) -> Column:
+    """``surrogate`` in capitals if ``word`` is, else with a capital first."""
+    return F.when(F.upper(word) == word, F.upper(surrogate)).otherwise(F.initcap(surrogate))
+
+
+def _renamed(text: Column, names: Column) -> Column:
+    """``text`` with surrogates for the capitalised words that ``names`` maps."""
+    words = F.regexp_extract_all(text, F.lit(MENTION), F.lit(0))
+    new = F.transform(words, lambda w: F.coalesce(_name_like(w, F.try_element_at(names, F.lower(w))), w))
+    return F.array_join(F.zip_with(F.split(text, MENTION, -1), new, lambda gap, w: F.concat(gap, F.coalesce(w, F.lit("")))), "")
+
+
 def _parts(values: DataFrame) -> DataFrame:
     """The parts of each entity that have a surrogate of their own: the words
     of a name, or else the whole."""
@@ -163,8 +190,10 @@ def replaced_entities(documents: DataFrame, key: str) -> DataFrame:
     """``documents(doc_id, text, ...)`` with surrogates for personal data.
 
     Found are e-mail and network addresses, bank accounts, card, phone and
-    social security numbers, secrets, and names after a title. ``n_entities``
-    is added, or replaced if the input has that name; other columns are kept.
+    social security numbers, secrets, and names after a title. Capitalised
+    words of such a name are also replaced elsewhere in the same text.
+    ``n_entities``, which leaves these out, is added, or replaced if the input
+    has that name; other columns are kept.
     Equal entities get equal surrogates in all documents under one ``key``.
     Null texts stay null and hold no entities. Rows with equal ids and texts
     get equal results.
@@ -175,16 +204,24 @@ def replaced_entities(documents: DataFrame, key: str) -> DataFrame:
 
     parts = stored(_parts(places.select("value").distinct()))
     surrogates = distinct_surrogates(parts.select("kind", "identity").distinct(), key)
-    written = parts.join(surrogates, ["kind", "identity"]).select("value", "title", F.struct("at", _formatted().alias("new")).alias("new"))
+    drawn = stored(parts.join(surrogates, ["kind", "identity"]))
+    written = drawn.select("value", "title", F.struct("at", _formatted().alias("new")).alias("new"))
     new = F.concat("title", F.array_join(F.transform(F.sort_array(F.collect_list("new")), lambda x: x["new"]), " "))
     replacements = stored(written.groupBy("value", "title").agg(new.alias("new")))
 
     in_order = F.transform(F.sort_array(F.collect_list(F.struct("at", "new"))), lambda x: x["new"])
     per_text = stored(places.join(replacements, "value").groupBy("id", "digest").agg(in_order.alias("new")))
+    # A word that is a given and a family name in one text is taken as the latter.
+    names = drawn.where(F.col("kind").isin(*NAME_KINDS)).select("value", "identity", F.struct("kind", "surrogate").alias("name"))
+    names = places.join(names, "value").groupBy("id", "digest", "identity").agg(F.min("name").alias("name"))
+    names = names.groupBy("id", "digest").agg(F.map_from_entries(F.collect_list(F.struct("identity", "name.surrogate"))).alias("names"))
+    per_text = stored(per_text.alias("t").join(names.alias("n"), F.expr("t.id <=> n.id and t.digest = n.digest"), "left").select("t.*", "names"))
+
     rows = packed(documents, id=F.col("doc_id"), digest=F.xxhash64("text")).alias("r")
-    rows = rows.join(per_text.alias("e"), F.expr("r.id <=> e.id and r.digest = e.digest"), "left").select("row", "new")
+    rows = rows.join(per_text.alias("e"), F.expr("r.id <=> e.id and r.digest = e.digest"), "left").select("row", "new", "names")
     text = F.col("row").getField("text")
     between = F.split(text, ENTITY, -1)
+    between = F.when(F.col("names").isNull(), between).otherwise(F.transform(between, lambda gap: _renamed(gap, F.col("names"))))
     filled = F.array_join(F.zip_with(between, "new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     return unpacked(
         rows, documents.columns, text=F.when(F.col("new").isNull(), text).otherwise(filled), n_entities=F.coalesce(F.size("new"), F.lit(0)).cast("long")

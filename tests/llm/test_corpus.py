@@ -145,6 +145,21 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert by_id(again.where("doc_id = 1"), "text")[1] != (first[0],)
 
 
+def test_surrogates_of_foreign_numbers_and_untitled_names(spark):
+    # All persons and numbers are made up.
+    numbers = ["+44 20 7946 0958", "+49 30 12345678", "+33 1 23 45 67 89", "+34 912 345 678", "+34912345678", "9305552361"]
+    rows = [(k, f"call {n}, now") for k, n in enumerate(numbers)]
+    rows += [(10, "Smith? Mr. John Smith came. Then Smith's dog, SMITH and John; a smith, Smithers."), (11, "Smith alone")]
+    found = by_id(surrogates.replaced_entities(spark.createDataFrame(rows, "doc_id long, text string"), "key"), "text")
+    for k, number in enumerate(numbers):
+        new = found[k][0][5:-5]
+        assert new != number and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", number) and new[:3] == number[:3] * (k < 5) + new[:3] * (k == 5)
+    assert found[3][0].replace(" ", "") == found[4][0].replace(" ", "")
+    names = re.fullmatch(r"(\w+)\? Mr\. (\w+) (\w+) came\. Then (\w+)'s dog, (\w+) and (\w+); a smith, Smithers\.", found[10][0])
+    assert names and names[1] == names[3] == names[4] == names[5].capitalize() != "Smith" and names[2] == names[6] != "John"
+    assert found[11][0] == "Smith alone"
+
+
 def test_surrogates_are_distinct(spark):
     identities = spark.range(2000).select(F.lit("social").alias("kind"), F.lpad((F.col("id") % 1000).cast("string"), 4, "0").alias("identity")).distinct()
     found = surrogates.distinct_surrogates(identities, "k").collect()
