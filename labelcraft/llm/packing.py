@@ -9,11 +9,9 @@ pieces. Sequences that are still underfull meet again in fewer shards.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelcraft.llm.encoding import text_encoder
 from labelcraft.llm.storage import stored
 from labelcraft.session import read_table
 
@@ -28,44 +27,11 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 SHARD_PIECES = 1 << 14
 DONORS = 64
-CACHED_WORDS = 1_500_000
-WORD_END = re.compile(rb"(?<=[a-z0-9])(?=[.,][ \n])")
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
-    """Token ids of texts, as little-endian 32-bit integers.
-
-    The vocabulary knows no upper case and never joins characters across white
-    space, or a word and the comma after it. Each run of other characters is
-    tokenized once and remembered for the later texts of a Python worker.
-    """
-    from tokenizers import Tokenizer
-
-    tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
-
-    def runs(text: bytes) -> list[bytes]:
-        # Names of special tokens have a case of their own.
-        return text.split() if b"<|" in text else WORD_END.sub(b" ", text.lower()).split()
-
-    def encode(texts: list[bytes]) -> list[bytes]:
-        parts = [runs(text) for text in texts]
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = list(set().union(*parts).difference(known))
-        for k in range(0, len(new), 10_000):
-            some = new[k : k + 10_000]
-            encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in some], add_special_tokens=False)
-            known.update(zip(some, (np.array(e.ids, dtype="<u4").tobytes() for e in encoded)))
-        return [b"".join(map(known.__getitem__, part)) for part in parts]
-
-    return encode
 
 
 def _pieces(tokenizer_file: str, capacity: int, keep_ids: bool) -> Callable:
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, end = _encoder(tokenizer_file), np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
+        encode, end = text_encoder(tokenizer_file), np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for k in range(0, len(batch), 1000):
