@@ -14,12 +14,15 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelcraft.llm.rows import packed, unpacked
 from labelcraft.llm.storage import stored
-from labelcraft.session import read_table
+from labelcraft.session import read_table, workspace_root
+from labelcraft.sources import files
 
 KEY_CONF = "spark.labelcraft.surrogates.key"
 
@@ -198,9 +201,10 @@ def replaced_entities(documents: DataFrame, key: str) -> DataFrame:
     Null texts stay null and hold no entities. Rows with equal ids and texts
     get equal results.
     """
-    entities = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
-    found = documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), entities.alias("all"))
-    places = stored(found.where(F.size("all") > 0).dropDuplicates(["id", "digest"]).select("id", "digest", F.posexplode("all").alias("at", "value")))
+    personal = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
+    entities = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
+    found = documents.where(personal).select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), entities.alias("all"))
+    places = stored(found.dropDuplicates(["id", "digest"]).select("id", "digest", F.posexplode("all").alias("at", "value")))
 
     parts = stored(_parts(places.select("value").distinct()))
     surrogates = distinct_surrogates(parts.select("kind", "identity").distinct(), key)
@@ -217,17 +221,27 @@ def replaced_entities(documents: DataFrame, key: str) -> DataFrame:
     names = names.groupBy("id", "digest").agg(F.map_from_entries(F.collect_list(F.struct("identity", "name.surrogate"))).alias("names"))
     per_text = stored(per_text.alias("t").join(names.alias("n"), F.expr("t.id <=> n.id and t.digest = n.digest"), "left").select("t.*", "names"))
 
-    rows = packed(documents, id=F.col("doc_id"), digest=F.xxhash64("text")).alias("r")
-    rows = rows.join(per_text.alias("e"), F.expr("r.id <=> e.id and r.digest = e.digest"), "left").select("row", "new", "names")
+    # Only texts with entities are shuffled; all others go straight to the result.
+    rows = packed(documents.where(personal), id=F.col("doc_id"), digest=F.xxhash64("text")).alias("r")
+    rows = rows.join(per_text.alias("e"), F.expr("r.id <=> e.id and r.digest = e.digest")).select("row", "new", "names")
     text = F.col("row").getField("text")
     between = F.split(text, ENTITY, -1)
     between = F.when(F.col("names").isNull(), between).otherwise(F.transform(between, lambda gap: _renamed(gap, F.col("names"))))
     filled = F.array_join(F.zip_with(between, "new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    return unpacked(
-        rows, documents.columns, text=F.when(F.col("new").isNull(), text).otherwise(filled), n_entities=F.coalesce(F.size("new"), F.lit(0)).cast("long")
-    )
+    replaced = unpacked(rows, documents.columns, text=filled, n_entities=F.size("new").cast("long"))
+    return replaced.unionByName(documents.where(~personal).withColumn("n_entities", F.lit(0).cast("long")))
+
+
+def workspace_key(spark: SparkSession) -> str:
+    """A secret key drawn at random for this workspace when it is first needed."""
+    path = f"{workspace_root(spark)}/surrogates.key"
+    if not files.exists(spark, path):
+        files.write_text(spark, path, secrets.token_hex(32))
+    return files.read_text(spark, path)
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ``documents`` with surrogates drawn under the key in ``KEY_CONF``."""
-    return replaced_entities(read_table(spark, data_dir, "documents"), spark.conf.get(KEY_CONF, "unset"))
+    """All ``documents`` with surrogates drawn under the key in ``KEY_CONF``, or
+    that of the workspace where none is set."""
+    key = spark.conf.get(KEY_CONF, None) or workspace_key(spark)
+    return replaced_entities(read_table(spark, data_dir, "documents"), key)
