@@ -141,7 +141,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
     shards = -(-left.count() // shard_pieces)
     while True:
         shard = F.pmod(F.xxhash64("row", F.lit(shards)), F.lit(max(1, shards)))
-        packed = stored(left.groupBy(shard.alias("shard")).applyInPandas(_packed(capacity), schema))
+        # A given number of partitions keeps adaptive execution from merging the small shards into one task.
+        dealt = left.withColumn("shard", shard).repartition(max(1, shards), "shard")
+        packed = stored(dealt.groupBy("shard").applyInPandas(_packed(capacity), schema))
         # Each shard leaves a few sequences that only pieces of other shards can fill.
         open_rows = packed.where(F.col("fill") < 0.95 * capacity)
         count = open_rows.count() if shards > 1 else 0
