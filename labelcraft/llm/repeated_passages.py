@@ -41,7 +41,7 @@ PLACES_PER_BIT = 32
 PART_PLACES = MAP_BITS * PLACES_PER_BIT // MAP_PARTS
 BLOCK_BYTES = 1 << 20
 SORTED_AT_ONCE = 1_500_000
-SETTLED_AT_ONCE = 2_000_000
+SETTLED_AT_ONCE = 500_000
 MAX_BROADCAST_BYTES = 1 << 26
 NO_ID = np.iinfo(np.int64).max
 
