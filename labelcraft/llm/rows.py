@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelcraft.llm.storage import stored
+from labelcraft.operators.joins import broadcast_if_small
 
 
 def packed(df: DataFrame, **keys: Column) -> DataFrame:
@@ -23,6 +24,6 @@ def unpacked(df: DataFrame, columns: list[str], **replaced: Column) -> DataFrame
 def without_rejected(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """``documents(doc_id, text, ...)`` less the rows that ``rejected(doc_id,
     digest)`` names by id and hash of the text."""
-    rejected = stored(rejected.select(F.col("doc_id").alias("id"), "digest").distinct()).alias("x")
+    rejected = broadcast_if_small(stored(rejected.select(F.col("doc_id").alias("id"), "digest").distinct())).alias("x")
     rows = packed(documents, id=F.col("doc_id"), digest=F.xxhash64("text")).alias("r")
     return unpacked(rows.join(rejected, F.expr("r.id <=> x.id and r.digest = x.digest"), "left_anti"), documents.columns)
