@@ -18,6 +18,7 @@ from labelcraft.llm.packing import pack_documents
 from labelcraft.llm.quality import rated_documents
 from labelcraft.llm.rows import without_rejected
 from labelcraft.llm.storage import stored
+from labelcraft.operators.joins import broadcast_if_small
 from labelcraft.session import read_table
 
 
@@ -27,15 +28,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that many documents share from all but one of them."""
-    kept = without_repeated_lines(docs).select(docs.columns)
-    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """Remove lines that many documents share from all but one of them, and documents that have no others."""
+    kept = without_repeated_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    kept = kept.select(docs.columns)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    others = near_duplicate_components(docs).where("not kept").select(F.col("doc_id").alias("other"))
-    return docs.join(stored(others.distinct()), F.col("doc_id") == F.col("other"), "left_anti")
+    others = stored(near_duplicate_components(docs).where("not kept").select("doc_id").distinct())
+    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
