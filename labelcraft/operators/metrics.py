@@ -5,8 +5,8 @@ plus small follow-up aggregations; nothing is collected.  ROC AUC is exact:
 scores are first reduced to distinct values with positive and negative
 counts (a map-side combined aggregation, so a model holding a large share of
 the rows is pre-aggregated before the shuffle).  The running count of
-negatives below each score is then built in two levels, as score *buckets*
-and positions inside a bucket, so no window ever has to hold a whole group.
+negatives up to each score is then built over ranges of scores, so no window
+ever has to hold a whole group.
 """
 
 from __future__ import annotations
@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 
 from labelcraft.functions.labels import threshold_class
 from labelcraft.functions.text import col_
+from labelcraft.operators.running import running_sums
 
-# Probabilities are split into this many equal-width buckets for the two-level
-# running sums; any monotone bucketing gives the same exact result.
-SCORE_BUCKETS = 4096
 LOG_LOSS_EPS = 1e-7
 
 
@@ -38,41 +36,17 @@ def log_loss_term(label: Column | str, probability: Column | str, eps: float = L
     return -(y * F.log(p) + (1.0 - y) * F.log(1.0 - p))
 
 
-def _score_counts(df: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
+def score_counts(df: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
+    """``(*by, s, pos, neg)``: rows labelled 1 and 0 for each distinct score."""
     y = F.col(label).cast("double")
     return (
-        df.select(*by, F.col(score).cast("double").alias("s"), y.alias("y"))
+        df.where(F.col(score).isNotNull())
+        .select(*by, F.col(score).cast("double").alias("s"), y.alias("y"))
         .groupBy(*by, "s")
         .agg(
             F.sum(F.when(F.col("y") == 1.0, 1).otherwise(0)).cast("long").alias("pos"),
             F.sum(F.when(F.col("y") == 0.0, 1).otherwise(0)).cast("long").alias("neg"),
         )
-        .withColumn("b", F.floor(F.col("s") * SCORE_BUCKETS).cast("long"))
-    )
-
-
-def _with_bucket_offsets(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add, per score, negatives strictly below it and distinct scores above it."""
-    buckets = scores.groupBy(*by, "b").agg(
-        F.sum("neg").alias("bneg"), F.count(F.lit(1)).alias("bdistinct")
-    )
-    below = Window.partitionBy(*by).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    above = Window.partitionBy(*by).orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.select(
-        *by,
-        "b",
-        F.coalesce(F.sum("bneg").over(below), F.lit(0)).alias("neg_before"),
-        F.coalesce(F.sum("bdistinct").over(above), F.lit(0)).alias("distinct_above"),
-    )
-    inner_below = Window.partitionBy(*by, "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    inner_above = Window.partitionBy(*by, "b").orderBy(F.desc("s"))
-    return scores.join(offsets, [*by, "b"]).select(
-        *by,
-        "s",
-        "pos",
-        "neg",
-        (F.col("neg_before") + F.coalesce(F.sum("neg").over(inner_below), F.lit(0))).alias("neg_below"),
-        (F.col("distinct_above") + F.row_number().over(inner_above) - 1).alias("rank_desc"),
     )
 
 
@@ -89,9 +63,9 @@ def exact_auc(df: DataFrame, by: Sequence[str], label: str, score: str) -> DataF
     if not by:
         df, keys = _grouped(df, by)
         return exact_auc(df, keys, label, score).drop(*keys)
-    ranked = _with_bucket_offsets(_score_counts(df, by, label, score), by)
+    ranked = running_sums(score_counts(df, by, label, score), by, "s", ["neg"])
     agg = ranked.groupBy(*by).agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("__u"),
+        F.sum(F.col("pos") * (F.col("neg_through") - F.col("neg") / 2.0)).alias("__u"),
         F.sum("pos").alias("__p"),
         F.sum("neg").alias("__n"),
     )
@@ -111,11 +85,12 @@ def binned_auc(df: DataFrame, by: Sequence[str], label: str, score: str, num_bin
     if not by:
         df, keys = _grouped(df, by)
         return binned_auc(df, keys, label, score, num_bins).drop(*keys)
-    ranked = _with_bucket_offsets(_score_counts(df, by, label, score), by)
+    counts = score_counts(df, by, label, score).withColumn("score", F.lit(1))
+    ranked = running_sums(counts, by, "s", ["score"])
     sizes = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("__d"))
     grouping = F.ceil(F.col("__d") / num_bins)
     binned = ranked.join(sizes, list(by)).withColumn(
-        "bin", F.floor(F.col("rank_desc") / grouping)
+        "bin", F.floor((F.col("__d") - F.col("score_through")) / grouping)
     )
     per_bin = binned.groupBy(*by, "bin").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
     upto = Window.partitionBy(*by).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
@@ -151,13 +126,6 @@ def metrics_report(df: DataFrame, by: Sequence[str], label: str, probability: st
     return basic.join(auc, list(by), "left").select(*by, "rows", "accuracy", "auc", "log_loss")
 
 
-def accuracy_by(df: DataFrame, by: Sequence[str], label: str, probability: str, threshold: float = 0.5) -> DataFrame:
-    """Share of rows whose thresholded probability equals the label, per group."""
-    return df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"), F.avg(correct(label, probability, threshold)).alias("accuracy")
-    )
-
-
 def split_summary(df: DataFrame, split_col: str, label: str, probability: str, splits: Sequence[str]) -> DataFrame:
     """``(split, rows, log_loss, accuracy)`` for each named split, including
     empty ones (rows 0, metrics null)."""

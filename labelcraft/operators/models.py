@@ -18,7 +18,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, NGram, SQLTransformer, StringIndexer, VectorAssembler, Word2Vec
+from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, StringIndexer, VectorAssembler, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
@@ -202,8 +202,7 @@ def forest_grid(rf: RandomForestClassifier, max_bins=(25, 28, 31), max_depth=(4,
 class TextModelSettings:
     """Settings of the id-sequence classifier."""
 
-    vocabulary_size: int
-    bigram_features: int = 1 << 17
+    hashed_features: int = 1 << 18
     reg_param: float = 0.01
     max_iter: int = 100
 
@@ -211,24 +210,19 @@ class TextModelSettings:
 def text_classifier(settings: TextModelSettings, ids_col: str = "padded", label_col: str = "label") -> Pipeline:
     """Learns P(label = 1) from padded id sequences by cross-entropy.
 
-    Ids are treated as tokens; the padding id 0 is ignored.  Unigram ids use a
-    fixed index (the vocabulary is already numbered) and word order enters
-    through bigrams of consecutive ids, all of which are hashed to
-    ``bigram_features`` places.  The model is a logistic regression.
+    Ids are treated as tokens; the padding id 0 is ignored.  Word order enters
+    through bigrams of consecutive ids.  All ids and bigrams are hashed into one
+    vector of ``hashed_features`` places, which needs no list of names: with
+    an assembled vector, describing each place in the schema took most of the
+    training time.  The model is a logistic regression.
     """
-    unigram_vocab = [str(i) for i in range(1, settings.vocabulary_size + 1)]
+    ids = f"transform(filter({ids_col}, x -> x > 0), x -> cast(x AS string))"
     return Pipeline(
         stages=[
-            SQLTransformer(
-                statement=(
-                    "SELECT *, transform(filter("
-                    f"{ids_col}, x -> x > 0), x -> cast(x AS string)) AS __id_tokens FROM __THIS__"
-                )
-            ),
-            CountVectorizerModel.from_vocabulary(unigram_vocab, inputCol="__id_tokens", outputCol="__uni"),
+            SQLTransformer(statement=f"SELECT *, {ids} AS __id_tokens FROM __THIS__"),
             NGram(n=2, inputCol="__id_tokens", outputCol="__bigram_tokens"),
-            HashingTF(inputCol="__bigram_tokens", outputCol="__bi", numFeatures=settings.bigram_features),
-            VectorAssembler(inputCols=["__uni", "__bi"], outputCol="__features"),
+            SQLTransformer(statement="SELECT *, concat(__id_tokens, __bigram_tokens) AS __terms FROM __THIS__"),
+            HashingTF(inputCol="__terms", outputCol="__features", numFeatures=settings.hashed_features),
             LogisticRegression(
                 featuresCol="__features",
                 labelCol=label_col,

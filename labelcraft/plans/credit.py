@@ -41,6 +41,7 @@ from labelcraft.operators.tables import preview
 from labelcraft.session import dataset_home, fresh_dir, read_table, report
 from labelcraft.sources import model_store
 from labelcraft.sources.csv import CREDIT_SCHEMA, parse_delimited
+from labelcraft.sources.intermediate import stored
 from labelcraft.sources.lines import number_lines, with_file_position
 from labelcraft.sources.sinks import write_table
 
@@ -56,13 +57,9 @@ def applications(spark: SparkSession, data_dir: str, distinct: bool = True) -> D
     return df.dropDuplicates() if distinct else df
 
 
-def usable_rows(apps: DataFrame, job: str) -> DataFrame:
-    """Rows with every feature and the label present; the rest are counted
-    and reported as skipped."""
-    return _usable(apps, job)[0]
-
-
 def _usable(apps: DataFrame, job: str) -> tuple[DataFrame, int]:
+    """Rows with every feature and the label present, and their number; the
+    rest are counted and reported as skipped."""
     valid = all_valid([*FEATURES, LABEL])
     counts = apps.agg(F.count(F.lit(1)).alias("rows"), F.sum(valid.cast("long")).alias("kept")).first()
     kept = counts["kept"] or 0
@@ -85,7 +82,7 @@ def _scored(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def _report_auc(job: str, scored: DataFrame) -> float | None:
-    """Report held-out AUC.  Callers persist ``scored`` (an id and three
+    """Report held-out AUC.  Callers store ``scored`` (an id and three
     numbers per row) so the rows they return are not scored a second time."""
     row = exact_auc(scored, [], "label", "probability").first()
     auc = row["auc"] if row else None
@@ -114,7 +111,7 @@ def credit_risk_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         train.unpersist()
     model_store.save_version(spark, forest_store(spark, data_dir), model, meta={"features": FEATURES})
-    scored = _scored(model, held_out).persist()
+    scored = stored(_scored(model, held_out))
     _report_auc(job, scored)
     return scored
 
@@ -165,7 +162,7 @@ def credit_risk_forest_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
         meta={"winner": winner},
     )
     report(job, candidates=candidates, winner=winner)
-    scored = _scored(best, rows.where(~is_train(KEY))).persist()
+    scored = stored(_scored(best, rows.where(~is_train(KEY))))
     _report_auc(job, scored)
     return scored.select(
         "*",
@@ -185,7 +182,7 @@ def credit_risk_boosted(spark: SparkSession, data_dir: str, iterations: int = 10
         model = tabular_pipeline(FEATURES, LABEL, gbt).fit(train)
     finally:
         train.unpersist()
-    scored = _scored(model, held_out).persist()
+    scored = stored(_scored(model, held_out))
     _report_auc(job, scored)
     return scored
 
@@ -283,14 +280,14 @@ def ingest_credit_csv(spark: SparkSession, paths, out: str, schema: StructType =
     started = time.time()
     scan = spark.read.text(paths if isinstance(paths, str) else list(paths))
     parsed = parse_delimited(number_lines(with_file_position(scan)), schema)
-    stored = parsed.select(
+    typed = parsed.select(
         "file_name",
         "line_no",
         *schema.names,
         F.when(F.col("__kind") != "row", F.col("value")).alias("raw_line"),
         F.col("__kind").alias("line_kind"),
     )
-    stored.write.partitionBy("line_kind").parquet(out)
+    typed.write.partitionBy("line_kind").parquet(out)
     table = spark.read.parquet(out)
     malformed = table.where(F.col("line_kind") == "malformed").count()
     report("credit_csv_ingest", malformed_lines_dropped=malformed, seconds=round(time.time() - started, 3))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from labelcraft.functions.json import parsed_body, records_from_json, records_to_json, string_field
 from labelcraft.operators.tables import lookup_by_key
-from labelcraft.session import fresh_dir, read_table
-from labelcraft.sources.sinks import append_records
+from labelcraft.session import dataset_home, fresh_dir, read_table
+from labelcraft.sources.sinks import append_records, write_table
 
 FIELDS = ("id", "name", "title")
 STORE_COLUMNS = "id string, name string, title string, origin string, request_id bigint"
@@ -83,6 +83,34 @@ def employee_request_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(STORE_COLUMNS).parquet(store)
 
 
+def merged_records(stored: DataFrame, requests: DataFrame) -> DataFrame:
+    """``id, name, title, origin``: exactly one current record for each id.
+
+    ``requests(id, name, title, received_at, request_id)`` replace stored
+    records; the latest counts, and of equally late ones the one with the larger
+    ``request_id``. Of several stored records the first by name and title
+    counts, nulls last. Merging the same requests again changes nothing.
+    """
+    record = F.struct("name", "title")
+    first = F.struct(F.col("name").isNull(), "name", F.col("title").isNull(), "title", record.alias("record"))
+    last = F.struct("received_at", "request_id", record.alias("record"))
+    newest = requests.groupBy("id").agg(F.max(last)["record"].alias("requested"))
+    kept = stored.groupBy("id").agg(F.min(first)["record"].alias("stored"))
+    both = kept.join(newest, "id", "full")
+    current = F.coalesce("requested", "stored")
+    return both.select(
+        "id", current["name"].alias("name"), current["title"].alias("title"),
+        F.when(F.col("requested").isNotNull(), "request").otherwise("store").alias("origin"),
+    )
+
+
+def employee_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all valid requests into the stored employees, write the merged
+    store to a table that each run replaces, and read it back."""
+    merged = merged_records(employees(spark, data_dir), parse_requests(requests(spark, data_dir)).where(F.col("valid")))
+    return write_table(merged, f"{dataset_home(spark, data_dir)}/tables/employees")
+
+
 # ------------------------------------------------------- expected results
 # DuckDB statements over the input tables (as views under their own names)
 # that state the exact result of the jobs above; the tests compare them.
@@ -116,3 +144,12 @@ SELECT id, name, title, 'store' AS origin, CAST(NULL AS BIGINT) AS request_id FR
 UNION ALL
 SELECT id, name, title, 'request', request_id FROM ({PARSED_REQUESTS_SQL}) WHERE valid
 """
+
+CURRENT_RECORDS_SQL = f"""
+WITH r AS (SELECT p.id, p.name, p.title FROM ({PARSED_REQUESTS_SQL}) p JOIN employee_requests q USING (request_id) WHERE p.valid
+           QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY q.received_at DESC, request_id DESC) = 1),
+s AS (SELECT id, name, title FROM employees
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY name NULLS LAST, title NULLS LAST) = 1)
+SELECT id, name, title, 'request' AS origin FROM r
+UNION ALL SELECT id, name, title, 'store' FROM s WHERE id NOT IN (SELECT id FROM r)
+"""

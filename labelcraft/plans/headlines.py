@@ -31,6 +31,7 @@ from labelcraft.operators.text import (
 )
 from labelcraft.session import dataset_home, read_table, report
 from labelcraft.sources import model_store
+from labelcraft.sources.intermediate import stored
 from labelcraft.sources.jsonl import HEADLINE_SCHEMA, scan_jsonl_glob
 
 KEY = "line_id"
@@ -166,17 +167,15 @@ def train_sarcasm_model(spark: SparkSession, rows: DataFrame):
     vocabulary = fit_headline_vocabulary(rows).cache()
     length = padding_length(rows)
     encoded = encode(rows.withColumn("label", F.col("is_sarcastic").cast("double")), vocabulary, length, ["label", "split"])
-    data = encoded.persist()
-    train_rows = min(rows.count(), N_TRAIN)
+    data = stored(encoded)
+    train_rows = data.where(F.col("split") == "train").count()
     train = right_sized(data.where(F.col("split") == "train"), train_rows, TEXT_ROWS_PER_PARTITION).persist()
     try:
-        model = text_classifier(TextModelSettings(vocabulary_size=NUM_WORDS - 1)).fit(train)
+        model = text_classifier(TextModelSettings()).fit(train)
         scored = model.transform(data).select("split", "label", vector_to_array("probability")[1].alias("p"))
-        summary = split_summary(scored, "split", "label", "p", ["train", "validation"]).cache()
-        summary.count()
+        summary = stored(split_summary(scored, "split", "label", "p", ["train", "validation"]))
     finally:
         train.unpersist()
-        data.unpersist()
     return model, vocabulary, length, summary
 
 
@@ -272,9 +271,11 @@ def text_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities of the stored sarcasm model for the validation rows."""
     version = stored_sarcasm_model(spark, data_dir)
     rows = labelled_rows(spark, data_dir).where(F.col("split") == "validation")
-    scored = score_headlines(spark, rows, version, ["is_sarcastic"]).select(
-        KEY, F.col("is_sarcastic").alias("label"), "probability", "prediction"
-    ).persist()
+    scored = stored(
+        score_headlines(spark, rows, version, ["is_sarcastic"]).select(
+            KEY, F.col("is_sarcastic").alias("label"), "probability", "prediction"
+        )
+    )
     row = exact_auc(scored, [], "label", "probability").first()
     report("text_classifier_scores", validation_auc=row["auc"] if row else None)
     return scored

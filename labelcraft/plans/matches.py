@@ -31,6 +31,7 @@ from labelcraft.operators.tables import (
 from labelcraft.session import dataset_home, read_table, report
 from labelcraft.sources import model_store
 from labelcraft.sources.csv import scan_csv_inferred
+from labelcraft.sources.intermediate import stored
 from labelcraft.sources.sinks import write_table
 
 KEY = "game_id"
@@ -262,8 +263,8 @@ def match_outcome_auc(spark: SparkSession, data_dir: str, num_trees: int = 200,
     because their start time did not parse."""
     job = "match_outcome_auc"
     rows = matches(spark, data_dir).dropDuplicates()
-    encoded = encode(rows, match_dictionary(matches(spark, data_dir))).withColumn(
-        "start_seconds", start_seconds(trim_date=True)
+    encoded = stored(
+        encode(rows, match_dictionary(matches(spark, data_dir))).withColumn("start_seconds", start_seconds(trim_date=True))
     )
     unparsed = encoded.where(F.col("start_seconds").isNull()).count()
     report(job, skipped_unparsable_dates=unparsed)
@@ -274,9 +275,11 @@ def match_outcome_auc(spark: SparkSession, data_dir: str, num_trees: int = 200,
     finally:
         train.unpersist()
     p = positive_probability()
-    scored = model.transform(data.where(F.col("source_file") == TEST_FILE)).select(
-        KEY, "label", p.alias("probability"), F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction")
-    ).persist()
+    scored = stored(
+        model.transform(data.where(F.col("source_file") == TEST_FILE)).select(
+            KEY, "label", p.alias("probability"), F.when(p > 0.5, 1.0).otherwise(0.0).alias("prediction")
+        )
+    )
     auc = exact_auc(scored, [], "label", "probability").first()["auc"]
     report(job, AUC=auc)
     return scored
