@@ -3,26 +3,19 @@
 Token lists are ``array<string>`` columns.  Lookups against a table (a
 vocabulary, lemmas, entity names) explode tokens with their position, join
 the table, and regroup per row in position order; the table is broadcast
-only after its size is checked.  Fixed word lists that are small enough are
-applied per row with ``StopWordsRemover`` and never shuffle.
+only after its size is checked.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
 from labelcraft.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 
-# Word lists up to this many entries are applied inside each task; larger
-# lists are joined instead.
-MAX_LOCAL_WORDS = 200_000
-
-
 # Positions inside a token list are ints, so (row order, position) packs into
 # one exact decimal: order * 2**31 + position.
 _POSITION_RADIX = 2**31
@@ -92,13 +85,14 @@ def _exploded(base: DataFrame, key: str, tokens: str, carry: Sequence[str] = ())
     return base.select(key, *carry, F.posexplode_outer(tokens).alias("pos", "token"))
 
 
-def _regroup(exploded: DataFrame, key: str, value: F.Column, out: str, carry: Sequence[str] = ()) -> DataFrame:
+def _regroup(exploded: DataFrame, key: str | Sequence[str], value: F.Column, out: str, carry: Sequence[str] = ()) -> DataFrame:
     """Collect ``value`` per key in position order, skipping nulls; ``carry``
     columns depend on the key alone and are passed through."""
     pairs = F.collect_list(F.when(value.isNotNull(), F.struct(F.col("pos"), value.alias("v"))))
     kept = [F.first(c).alias(c) for c in carry]
-    return exploded.groupBy(key).agg(*kept, F.sort_array(pairs).alias("__pairs")).select(
-        key, *carry, F.transform("__pairs", lambda s: s["v"]).alias(out)
+    keys = [key] if isinstance(key, str) else key
+    return exploded.groupBy(*keys).agg(*kept, F.sort_array(pairs).alias("__pairs")).select(
+        *keys, *carry, F.transform("__pairs", lambda s: s["v"]).alias(out)
     )
 
 
@@ -151,24 +145,16 @@ def remove_tokens(
     df: DataFrame, key: str, tokens: str, words: DataFrame, word_col: str, out: str = "tokens"
 ) -> DataFrame:
     """Drop every token exactly equal to one of ``words``, keeping the order
-    and repeats of the rest.  Returns ``(key, out)``.
-
-    A word list up to ``MAX_LOCAL_WORDS`` entries is applied in each task by
-    ``StopWordsRemover`` (case-sensitive, so comparison is exact); a longer
-    one is joined.
+    and repeats of the rest.  Returns ``(key, out)``, one row per input row
+    also where keys repeat; a null token list stays null.
     """
-    distinct_words = words.select(F.col(word_col).alias("__w")).where(F.col("__w").isNotNull()).distinct()
-    n = distinct_words.count()
-    if n <= MAX_LOCAL_WORDS:
-        word_list = [r["__w"] for r in distinct_words.collect()]
-        remover = StopWordsRemover(
-            inputCol=tokens, outputCol="__kept", stopWords=word_list, caseSensitive=True
-        )
-        return remover.transform(df.select(key, tokens)).select(key, F.col("__kept").alias(out))
-    exploded = _exploded(_partitioned(df, key, tokens), key, tokens)
-    hits = broadcast_if_small(distinct_words.withColumn("__hit", F.lit(True)), known_rows=n)
-    joined = exploded.join(hits, exploded["token"] == hits["__w"], "left")
-    return _regroup(joined, key, F.when(F.col("__hit").isNull(), F.col("token")), out)
+    table = words.select(F.col(word_col).alias("__w")).where(F.col("__w").isNotNull()).distinct().cache()
+    # Rows are numbered and put together again without a shuffle in between.
+    base = df.select(key, tokens, F.col(tokens).isNull().alias("__none")).repartition(key).withColumn("__row", F.monotonically_increasing_id())
+    exploded = _exploded(base, key, tokens, ["__row", "__none"])
+    joined = exploded.join(broadcast_if_small(table), F.col("token") == F.col("__w"), "left")
+    kept = _regroup(joined, [key, "__row"], F.when(F.col("__w").isNull(), F.col("token")), out, ["__none"])
+    return kept.select(key, F.when(~F.col("__none"), F.col(out)).alias(out))
 
 
 def lemmatize(

@@ -147,10 +147,12 @@ def credit_refusal_reasons(spark: SparkSession, data_dir: str, max_reasons: int
 # the credit files, that states the exact result; the tests compare it.
 
 FIELD_DRIFT_SQL = " UNION ALL ".join(
-    f"""SELECT '{c}' AS field, stored_rows, new_rows, 1 - stored_rows / stored_all AS stored_null_share, 1 - new_rows / new_all AS new_null_share,
-  (SELECT max(abs((SELECT count(*) FROM (SELECT DISTINCT * FROM credit_applications) WHERE "{c}" <= x) / stored_rows
-                - (SELECT count(*) FROM new_lines WHERE "{c}" <= x) / new_rows))
-   FROM (SELECT "{c}" AS x FROM credit_applications UNION SELECT "{c}" FROM new_lines) WHERE x IS NOT NULL) AS distance
+    f"""
+SELECT '{c}' AS field, stored_rows, new_rows, 1 - stored_rows / stored_all AS stored_null_share, 1 - new_rows / new_all AS new_null_share,
+       (SELECT max(abs(o / any_o - n / any_n)) FROM (
+          SELECT x, sum(sum(o)) OVER (ORDER BY x) AS o, sum(sum(n)) OVER (ORDER BY x) AS n, sum(sum(o)) OVER () AS any_o, sum(sum(n)) OVER () AS any_n
+          FROM (SELECT "{c}" AS x, 1 AS o, 0 AS n FROM (SELECT DISTINCT * FROM credit_applications) UNION ALL SELECT "{c}", 0, 1 FROM new_lines)
+          WHERE x IS NOT NULL GROUP BY x)) AS distance
 FROM (SELECT count("{c}") AS stored_rows, count(*) AS stored_all FROM (SELECT DISTINCT * FROM credit_applications)),
      (SELECT count("{c}") AS new_rows, count(*) AS new_all FROM new_lines)"""
     for c in CREDIT_SCHEMA.names

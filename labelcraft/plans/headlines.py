@@ -22,7 +22,6 @@ from labelcraft.operators.models import TEXT_ROWS_PER_PARTITION, TextModelSettin
 from labelcraft.operators.splits import split_by_position
 from labelcraft.operators.text import (
     fit_vocabulary,
-    keep_tokens,
     lemmatize,
     max_sequence_length,
     remove_tokens,
@@ -127,23 +126,25 @@ def headline_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_tokens(
-    spark: SparkSession, data_dir: str, dim: int = EMBEDDING_DIM, min_count: int = 5, partitions: int = 1
+    spark: SparkSession, data_dir: str, dim: int = EMBEDDING_DIM, min_count: int = 5, rows_per_partition: int = 25_000
 ) -> DataFrame:
     """Word vectors learned from token co-occurrence (no labels), for the
     vocabulary tokens that occur at least ``min_count`` times.
 
-    Token lists are first cut down to the vocabulary (at most ``NUM_WORDS - 1``
-    tokens), so the fitted vectors, which Spark keeps on the driver, stay
-    bounded however much text there is.  Lists are fed in line order; with
-    one training partition the same input and seed give the same vectors.
-    More ``partitions`` train in parallel, but their updates are summed in
-    shuffle order, so vectors then vary slightly between runs.
+    Training reads whole token lists, so tokens keep their real neighbours. It
+    leaves out what is rarer than all of the vocabulary, which bounds the
+    vectors that Spark keeps on the driver however much text there is. One
+    partition trains for each ``rows_per_partition`` headlines; the updates of
+    several are summed, so two runs agree except for rounding.
     """
     rows = tokenized(spark, data_dir)
     vocabulary = fit_headline_vocabulary(rows).cache()
-    kept = keep_tokens(rows, KEY, "tokens", vocabulary, "token", "tokens", words_rows=NUM_WORDS).orderBy(KEY)
-    model = word_vectors(kept.select("tokens"), "tokens", dim, min_count=min_count, partitions=partitions)
-    return model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector").alias("vector"))
+    rarest = vocabulary.agg(F.min("n")).first()[0] or min_count
+    lists = stored(rows.select(KEY, "tokens")).orderBy(KEY)
+    partitions = max(1, -(-lists.count() // rows_per_partition))
+    model = word_vectors(lists.select("tokens"), "tokens", dim, min_count=max(min_count, rarest), partitions=partitions)
+    vectors = model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector").alias("vector"))
+    return vectors.join(vocabulary, "token", "left_semi")
 
 
 # ------------------------------------------------------------ the classifier

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from labelcraft.sources.sinks import read_current, write_table
+from labelcraft.sources.sinks import write_table
 from labelcraft.streaming.sinks import write_batch_once
 
 
@@ -14,12 +14,18 @@ def _ids(df):
 
 def test_a_second_export_leaves_only_its_own_rows(spark, tmp_path):
     table = str(tmp_path / "scores")
-    with pytest.raises(FileNotFoundError):
-        read_current(spark, table)
-    first = write_table(spark.range(5), table)
+    assert _ids(write_table(spark.range(5), table)) == [0, 1, 2, 3, 4]
     write_table(spark.range(3, 9).selectExpr("id", "1 AS other"), table, ["id"])
-    assert _ids(read_current(spark, table)) == [3, 4, 5, 6, 7, 8]
-    assert _ids(first) == [0, 1, 2, 3, 4]
+    found = spark.read.parquet(table)
+    assert found.columns == ["id"] and _ids(found) == [3, 4, 5, 6, 7, 8]
+
+
+def test_a_failed_export_leaves_the_table_as_it_was(spark, tmp_path):
+    table = str(tmp_path / "scores")
+    write_table(spark.range(5), table)
+    with pytest.raises(Exception, match="stopped"):
+        write_table(spark.range(3).selectExpr("raise_error('stopped') AS id"), table)
+    assert _ids(spark.read.parquet(table)) == [0, 1, 2, 3, 4]
 
 
 def test_a_batch_cut_off_while_writing_is_read_once_after_its_replay(spark, tmp_path):
