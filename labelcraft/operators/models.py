@@ -18,7 +18,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, StringIndexer, VectorAssembler, Word2Vec
+from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
@@ -233,16 +233,3 @@ def text_classifier(settings: TextModelSettings, ids_col: str = "padded", label_
             ),
         ]
     )
-
-
-def word_vectors(tokens: DataFrame, tokens_col: str, dim: int, min_count: int = 5, seed: int = SEED, partitions: int = 1):
-    """Fit Word2Vec (skip-gram) on token lists; returns the fitted model."""
-    return Word2Vec(
-        vectorSize=dim,
-        minCount=min_count,
-        seed=seed,
-        inputCol=tokens_col,
-        outputCol="__doc_vector",
-        numPartitions=partitions,
-        maxIter=1,
-    ).fit(tokens)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from labelcraft.functions.sequences import pad_sequences
 from labelcraft.functions.text import strip_punctuation, tokenize_words
+from labelcraft.operators.embeddings import token_vectors
 from labelcraft.operators.metrics import exact_auc, split_summary
-from labelcraft.operators.models import TEXT_ROWS_PER_PARTITION, TextModelSettings, right_sized, text_classifier, word_vectors
+from labelcraft.operators.models import TEXT_ROWS_PER_PARTITION, TextModelSettings, right_sized, text_classifier
 from labelcraft.operators.splits import split_by_position
 from labelcraft.operators.text import (
     fit_vocabulary,
@@ -125,26 +126,18 @@ def headline_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode(rows, vocabulary, length, ["is_sarcastic"]).select(KEY, "padded", F.col("is_sarcastic").alias("label"))
 
 
-def embed_tokens(
-    spark: SparkSession, data_dir: str, dim: int = EMBEDDING_DIM, min_count: int = 5, rows_per_partition: int = 25_000
-) -> DataFrame:
-    """Word vectors learned from token co-occurrence (no labels), for the
-    vocabulary tokens that occur at least ``min_count`` times.
+def embed_tokens(spark: SparkSession, data_dir: str, dim: int = EMBEDDING_DIM, min_count: int = 5) -> DataFrame:
+    """Word vectors learned from the tokens around each word (no labels), for
+    the vocabulary tokens that occur at least ``min_count`` times.
 
-    Training reads whole token lists, so tokens keep their real neighbours. It
-    leaves out what is rarer than all of the vocabulary, which bounds the
-    vectors that Spark keeps on the driver however much text there is. One
-    partition trains for each ``rows_per_partition`` headlines; the updates of
-    several are summed, so two runs agree except for rounding.
+    Neighbours are counted over whole token lists.  A token without any, which
+    always stands alone, gets a vector of zeros.  The same headlines give the
+    same vectors in every run.
     """
     rows = tokenized(spark, data_dir)
-    vocabulary = fit_headline_vocabulary(rows).cache()
-    rarest = vocabulary.agg(F.min("n")).first()[0] or min_count
-    lists = stored(rows.select(KEY, "tokens")).orderBy(KEY)
-    partitions = max(1, -(-lists.count() // rows_per_partition))
-    model = word_vectors(lists.select("tokens"), "tokens", dim, min_count=max(min_count, rarest), partitions=partitions)
-    vectors = model.getVectors().select(F.col("word").alias("token"), vector_to_array("vector").alias("vector"))
-    return vectors.join(vocabulary, "token", "left_semi")
+    wanted = fit_headline_vocabulary(rows).where(F.col("n") >= min_count).select("token").cache()
+    vectors = token_vectors(rows, "tokens", wanted, dim)
+    return wanted.join(vectors, "token", "left").select("token", F.coalesce("vector", F.array_repeat(F.lit(0.0), dim)).alias("vector"))
 
 
 # ------------------------------------------------------------ the classifier

@@ -96,7 +96,7 @@ def test_text_classifier_learns_from_ids(spark):
         padded = [0] * (12 - len(ids)) + ids[-12:]
         rows.append((k, padded, y))
     df = spark.createDataFrame(rows, "k long, padded array<int>, label double")
-    model = text_classifier(TextModelSettings(vocabulary_size=40)).fit(df.where(is_train("k")))
+    model = text_classifier(TextModelSettings()).fit(df.where(is_train("k")))
     scored = model.transform(df.where(~is_train("k"))).select("label", vector_to_array("probability")[1].alias("p"))
     assert exact_auc(scored, [], "label", "p").first()["auc"] > 0.9
 
@@ -123,6 +123,20 @@ def test_embed_tokens_is_bounded_and_reproducible(spark, sf0001):
     assert first == second
 
 
+def test_words_with_the_same_neighbours_have_similar_vectors(spark):
+    from labelcraft.operators.embeddings import token_vectors
+
+    rng = random.Random(8)
+    topics = [[f"{t}{k}" for k in range(12)] for t in ("sea", "sky")]
+    rows = [(rng.choices(topics[k % 2], k=8) + ["the"],) for k in range(600)] + [(None,), ([],), (["alone"],), ([None, "sea1"],)]
+    lists = spark.createDataFrame(rows, "tokens array<string>")
+    wanted = lists.selectExpr("explode(tokens) AS token").distinct()
+    found = {r["token"]: r["vector"] for r in token_vectors(lists, "tokens", wanted, 64).collect()}
+    assert set(found) == {"the", *topics[0], *topics[1]}
+    alike = lambda a, b: sum(x * y for x, y in zip(found[a], found[b]))
+    assert min(alike("sea1", w) for w in topics[0]) > 0.7 > 0.4 > max(alike("sea1", w) for w in topics[1])
+
+
 def test_sarcasm_promotion_keeps_the_stored_model_without_held_out_rows(spark, sf0001):
     from labelcraft.plans import headlines
 
