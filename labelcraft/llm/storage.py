@@ -1,29 +1,18 @@
-"""Intermediate tables that survive lost executors.
+"""Minima of very large groups, by way of intermediate tables.
 
-A table written here is read back with fresh statistics, so later joins start
-from plain scans: adaptive execution may then split the partitions of very
-frequent keys on either side, which it cannot do right after an aggregation.
+A table that was written and read back starts later joins from plain scans:
+adaptive execution may then split the partitions of very frequent keys on
+either side, which it cannot do right after an aggregation.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from labelcraft.session import workspace_root
-
+from labelcraft.sources.intermediate import stored
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a new folder of the shared workspace and read it back.
-
-    The folder lies under ``spark.checkpoint.dir`` and is never reused; it is
-    released with that folder, like Spark's own checkpoints.
-    """
-    spark = df.sparkSession
-    path = f"{workspace_root(spark)}/intermediate/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored", "with_group_min"]
 
 
 def with_group_min(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
@@ -32,7 +21,5 @@ def with_group_min(df: DataFrame, keys: list[str], value: str, name: str) -> Dat
     Unlike a window this never gathers a group: minima are combined before
     the shuffle and joined back, with the join free to split a large group.
     """
-    from pyspark.sql import functions as F
-
     minima = stored(df.groupBy(*keys).agg(F.min(value).alias(name)))
     return df.join(minima, keys)
