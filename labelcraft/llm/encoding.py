@@ -18,7 +18,7 @@ WORD_SPLIT = {
     "invert": True,
 }
 WORD_END = re.compile(rb"(?<=[a-z0-9])(?=[.,][ \n])")
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 500_000
 
 
 def _ids(ids: list[int]) -> bytes:
