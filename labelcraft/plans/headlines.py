@@ -12,12 +12,13 @@ from __future__ import annotations
 import time
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelcraft.functions.sequences import pad_sequences
 from labelcraft.functions.text import strip_punctuation, tokenize_words
 from labelcraft.operators.embeddings import token_vectors
+from labelcraft.operators.held_out import deal_groups, held_out_probabilities
 from labelcraft.operators.metrics import exact_auc, split_summary
 from labelcraft.operators.models import TEXT_ROWS_PER_PARTITION, TextModelSettings, right_sized, text_classifier
 from labelcraft.operators.splits import split_by_position
@@ -33,6 +34,7 @@ from labelcraft.session import dataset_home, read_table, report
 from labelcraft.sources import model_store
 from labelcraft.sources.intermediate import stored
 from labelcraft.sources.jsonl import HEADLINE_SCHEMA, scan_jsonl_glob
+from labelcraft.sources.sinks import write_table
 
 KEY = "line_id"
 NUM_WORDS = 20_000
@@ -192,6 +194,42 @@ def sarcasm_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def site_of(link: str) -> Column:
+    """Host of a link in lower case: what stands between ``//`` and the next
+    ``/`` or the end; null without ``//``."""
+    start = F.instr(link, "//")
+    return F.when(start > 0, F.lower(F.substring_index(F.substring(F.col(link), start + 2, F.length(link)), "/", 1)))
+
+
+def sarcasm_unseen_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every labelled headline with a model that saw no headline of its
+    site, to tell sarcasm from the house style of a site.
+
+    Sites are dealt into five groups; vocabulary and classifier for one group
+    are fitted on the other four.  The ROC AUC over all rows is reported, and
+    the table ``sarcasm_site_auc`` holds it for each site.  Returns ``line_id,
+    site, site_group, label, probability, prediction``, the last two null when
+    all rows are of one group.
+    """
+    rows = tokenized(spark, data_dir).where(F.col("is_sarcastic").isNotNull()).select(
+        KEY, "tokens", F.col("is_sarcastic").cast("double").alias("label"), site_of("article_link").alias("site")
+    )
+
+    def encode_with(seen: DataFrame, wanted: DataFrame, carry: list[str]) -> DataFrame:
+        vocabulary = stored(fit_headline_vocabulary(seen))
+        return encode(wanted, vocabulary, padding_length(seen), [c for c in carry if c != KEY])
+
+    scored = held_out_probabilities(deal_groups(rows, "site", "site_group"), "site_group", [KEY, "site"], encode_with)
+    named = scored.withColumn("site", F.coalesce("site", F.lit("")))
+    write_table(exact_auc(named, ["site"], "label", "probability"), f"{dataset_home(spark, data_dir)}/tables/sarcasm_site_auc")
+    overall = exact_auc(scored, [], "label", "probability").first()
+    report("sarcasm_unseen_sites", auc=overall and overall["auc"])
+    return scored.select(
+        KEY, "site", "site_group", F.col("label").cast("int").alias("label"), "probability",
+        F.when(F.col("probability").isNotNull(), (F.col("probability") > 0.5).cast("int")).alias("prediction"),
+    )
+
+
 def sarcasm_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a new sarcasm model and keep it only when it is strictly more
     accurate than the stored one on the same held-out rows.

@@ -31,3 +31,9 @@ def write_batch_once(spark: SparkSession, df: DataFrame, table: str, batch_id: i
     if not files.rename(spark, attempt, target):
         raise OSError(f"could not move {attempt} to {target}")
     return True
+
+
+def last_batch(spark: SparkSession, table: str) -> str | None:
+    """Folder of the newest micro-batch in ``table``, or None before the first."""
+    written = [int(n.split("=", 1)[1]) for n in files.list_names(spark, table) if n.startswith("batch_id=")]
+    return f"{table}/batch_id={max(written)}" if written else None
