@@ -6,8 +6,11 @@
 3. Representatives that agree on all minima of a band meet in a bucket.  Each
    bucket elects its most typical member; the others are compared with it
    alone, so a bucket of any size costs one comparison per member.
-4. Buckets that still hold several components compare the members outside
-   the largest one with all members, in blocks of bounded size.
+4. In buckets that still hold several components, documents stay only if one
+   of their rarest shingles is also among the rarest of another component:
+   without one, no two sets can overlap enough. So pages built on one template
+   drop out. The members outside a bucket's largest component are compared with
+   all that are left, in blocks of bounded size.
 5. Links are confirmed on the full shingle sets, and components follow from
    them by alternating large-star and small-star.
 """
@@ -34,6 +37,9 @@ BANDS, ROWS = 27, 5
 # Estimates this far under the limit (4.5 standard errors) rule a pair out.
 ESTIMATE_SLACK = 0.14
 BLOCK = 512
+# Shingles are counted in this many places. Several may share one, which only
+# makes the order by frequency less exact, not the result.
+COUNTED_PLACES = 1 << 20
 
 _RANDOM = np.random.default_rng(20_011)
 _FACTORS = _RANDOM.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -106,6 +112,47 @@ def _joined_ends(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def _counted_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        places, counts = np.unique(_places(np.frombuffer(b"".join(batch["shingles"]), np.uint64)), return_counts=True)
+        yield pd.DataFrame({"place": places, "n": counts})
+
+
+def _places(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTED_PLACES)).astype(np.int64)
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, so many that every set similar enough has one of them."""
+    shared = -(-len(shingles) * percent // 100)
+    return shingles[np.lexsort((shingles, counts[_places(shingles)]))[: len(shingles) - shared + 1]]
+
+
+def _with_rare_partner(homes: DataFrame, evidence: DataFrame, percent: int) -> DataFrame:
+    """``id`` of documents in ``homes(id, component)`` that may be linked with another component."""
+    sets = evidence.join(broadcast_if_small(stored(homes.distinct())), "id")
+    counted = sets.select("shingles").mapInPandas(_counted_places, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTED_PLACES, dtype=np.int64)
+    counts[counted["place"].to_numpy()] = counted["n"].to_numpy()
+    known = evidence.sparkSession.sparkContext.broadcast(counts)
+
+    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [rarest(np.frombuffer(x, np.uint64), known.value, percent) for x in batch["shingles"]]
+            rows = batch[["id", "component"]].loc[batch.index.repeat([len(x) for x in found])]
+            yield rows.assign(shingle=np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64))
+
+    shingles = stored(sets.select("id", "component", "shingles").mapInPandas(rare, "id long, component long, shingle long"))
+    crossing = shingles.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return stored(shingles.join(stored(crossing.select("shingle")), "shingle").select("id").distinct())
+
+
+def _in_mixed_buckets(homes: DataFrame) -> DataFrame:
+    """Rows of ``homes(bucket, id, component)`` whose bucket holds several components."""
+    mixed = homes.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return stored(homes.join(stored(mixed.select("bucket")), "bucket"))
+
+
 def _links_in_block(percent: int):
     """Links between the queries and the members of one block that join separate components."""
 
@@ -182,9 +229,9 @@ def near_duplicate_components(documents: DataFrame, percent: int = 80, id_column
 
     first = connected_components(links)
     homes = members.where("members > 2").join(first.withColumnRenamed("component", "home"), "id", "left")
-    homes = stored(homes.select("bucket", "id", F.coalesce("home", "id").alias("component")))
-    mixed = homes.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = stored(homes.join(stored(mixed.select("bucket")), "bucket"))
+    open_members = _in_mixed_buckets(stored(homes.select("bucket", "id", F.coalesce("home", "id").alias("component"))))
+    likely = _with_rare_partner(open_members.select("id", "component"), evidence, percent)
+    open_members = _in_mixed_buckets(open_members.join(broadcast_if_small(likely), "id", "left_semi"))
     more = _remaining_links(open_members, evidence.join(originals.select("id", "bands", "signature"), "id"), percent)
 
     edges = links.unionByName(more).unionByName(copies.select(F.col("first").alias("a"), F.col("id").alias("b")))
