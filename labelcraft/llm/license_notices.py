@@ -8,8 +8,10 @@ decides there and reports where the notice stands.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -86,19 +88,23 @@ def notice_places(text: bytes) -> list[tuple[int, int, str, float]]:
                 found[(*match.span(), label)] = 1 - sum(match.fuzzy_counts) / length
     kept: list[tuple[int, int, str, float]] = []
     for (start, end, label), score in sorted(found.items(), key=lambda x: (-x[1], x[0])):
-        if all(end <= a or start >= b for a, b, _, _ in kept):
-            kept.append((start, end, label, score))
-    return sorted(kept)
+        # Kept notices are in order and apart, so only the neighbours can overlap.
+        at = bisect_left(kept, (start,))
+        if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or kept[at][0] >= end):
+            kept.insert(at, (start, end, label, score))
+    return kept
 
 
 def _notices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for text in map(normalised, batch["text"]):
-            word_at = lambda place: text.count(b" ", 0, place)
-            phrases = [(word_at(a), word_at(b) + 1, label, 1.0, True) for a, b, label in phrase_places(text)]
-            notices = [(word_at(a), word_at(b) + 1, label, score, False) for a, b, label, score in notice_places(text)]
-            rows.append((text.count(b" ") + bool(text), sorted(phrases + notices)))
+            places = [(a, b, label, 1.0, True) for a, b, label in phrase_places(text)]
+            places += [(a, b, label, score, False) for a, b, label, score in notice_places(text)]
+            spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32) if places else []
+            words_before = np.searchsorted(spaces, [place[:2] for place in places]).reshape(-1, 2).tolist()
+            found = sorted((first, last + 1, *place[2:]) for (first, last), place in zip(words_before, places))
+            rows.append((text.count(b" ") + bool(text), found))
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": [r[0] for r in rows], "notices": [[dict(zip(FIELDS, x)) for x in r[1]] for r in rows]}).astype({"doc_id": "Int64"})
 
 

@@ -95,6 +95,28 @@ def test_large_buckets_lose_no_link(spark):
     assert by_id(result, "component_id") == {k: (h,) for k, h in enumerate(home)}
 
 
+def test_similar_sets_share_a_rarest_shingle():
+    random = np.random.default_rng(5)
+    counts = random.integers(0, 5, near_duplicates.COUNTED_PLACES)
+    for size in (1, 2, 7, 20, 99, 400):
+        for _ in range(50):
+            own = np.unique(random.integers(0, 2**63, size, dtype=np.uint64))
+            changed = int(random.integers(0, size // 10 + 1))
+            other = np.unique(np.append(random.permutation(own)[changed:], random.integers(0, 2**63, changed // 2, dtype=np.uint64)))
+            if near_duplicates._alike(own, other, 85):
+                assert np.isin(near_duplicates.rarest(own, counts, 85), near_duplicates.rarest(other, counts, 85)).any()
+
+
+def test_pages_of_one_template_are_not_compared(spark):
+    """Pages that share most words, but too few to be near duplicates."""
+    shared = " ".join(f"t{k}" for k in range(100))
+    sets = [(k, k, near_duplicates.shingle_set(shared + "".join(f" p{k}_{n}" for n in range(30))).tobytes()) for k in range(300)]
+    sets.append((300, 300, sets[7][2]))
+    rows = spark.createDataFrame(sets, "id long, component long, shingles binary")
+    found = near_duplicates._with_rare_partner(rows.select("id", "component"), rows.select("id", "shingles"), 85)
+    assert {r["id"] for r in found.collect()} == {7, 300}
+
+
 def test_quality_measures(documents, texts):
     def expected(text):
         text = text or ""
@@ -258,6 +280,19 @@ def test_license_notices_with_errors(spark):
     assert {n["label"] for n in found[5][1]} == {"cc-by-nc"}
 
 
+def test_license_phrases_equal_a_direct_search(spark, texts):
+    # A made-up page that repeats its notices very often.
+    rows = [(-1, "Under the MIT-license; cc by nc by nc. " * 3000), *enumerate(texts)]
+    found = by_id(license_notices.license_places(spark.createDataFrame(rows, "doc_id long, text string")), "n_words", "notices")
+    for doc_id, text in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        places = {
+            (k, label) for phrase, label in license_notices.PHRASES.items() for k in range(len(words)) if words[k : k + len(phrase.split())] == phrase.split()
+        }
+        n_words, notices = found[doc_id]
+        assert n_words == len(words) and {(n["first_word"], n["label"]) for n in notices if n["exact_phrase"]} == places
+
+
 @pytest.mark.parametrize("bits", [line_duplicates.SEGMENT_BITS, line_duplicates.FILTER_BITS])
 def test_repeated_lines_stay_in_the_last_document(documents, texts, bits):
     key = lambda line: ascii_lower(line.strip(" \t\n\x0b\x0c\r"))
