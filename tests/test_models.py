@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from labelcraft.operators.metrics import exact_auc
 from labelcraft.operators.models import (
+    FOREST_SPREAD,
     TextModelSettings,
     gradient_boosting,
+    partition_count,
     probability_of,
     random_forest,
     tabular_pipeline,
@@ -53,6 +55,12 @@ def test_boosted_trees_learn_signal(spark, planted):
     assert _held_out_auc(model, planted, "y") > 0.85
 
 
+def test_more_training_rows_do_not_multiply_the_tasks_of_a_pass():
+    assert partition_count(0, FOREST_SPREAD) == 1 and partition_count(6_000, FOREST_SPREAD) == 3
+    assert partition_count(440_000, FOREST_SPREAD) <= 12
+    assert partition_count(50_000_000, FOREST_SPREAD) == 50
+
+
 def test_probability_refers_to_the_positive_value(spark, planted):
     # Make 1.0 the majority so the label stage gives it index 0.
     skewed = planted.withColumn("y", F.when(F.col("a") > 0.2, 1.0).otherwise(0.0))
