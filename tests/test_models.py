@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from labelcraft.operators.metrics import exact_auc
 from labelcraft.operators.models import (
+    BOOSTING_SPREAD,
     FOREST_SPREAD,
     TextModelSettings,
     gradient_boosting,
@@ -57,7 +58,7 @@ def test_boosted_trees_learn_signal(spark, planted):
 
 def test_more_training_rows_do_not_multiply_the_tasks_of_a_pass():
     assert partition_count(0, FOREST_SPREAD) == 1 and partition_count(6_000, FOREST_SPREAD) == 3
-    assert partition_count(440_000, FOREST_SPREAD) <= 12
+    assert partition_count(440_000, FOREST_SPREAD) <= 12 and partition_count(440_000, BOOSTING_SPREAD) <= 6
     assert partition_count(50_000_000, FOREST_SPREAD) == 50
 
 
