@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +17,9 @@ WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-WORD_END = re.compile(rb"(?<=[a-z0-9])(?=[.,][ \n])")
+WORD_END = re.compile(rb"[.,](?<=[a-z0-9].)(?=[ \n])")
+# Plain and accented Latin letters alone, which WORD_SPLIT never cuts.
+LETTERS = re.compile(rb"(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+")
 CACHED_WORDS = 500_000
 
 
@@ -64,13 +66,31 @@ def text_encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
         return [_ids(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     with open(tokenizer_file, encoding="utf-8") as file:
-        if not _splits_at_spaces(json.load(file)):
-            return plain
+        settings = json.load(file)
+    if not _splits_at_spaces(settings):
+        return plain
+    vocabulary, suffix = tokenizer.get_vocab(with_added_tokens=False), settings["model"].get("end_of_word_suffix")
+    last = [token for token in vocabulary if suffix and token.endswith(suffix)]
+    # Any of the 256 bytes may end a word.
+    marks_ends = sum(len(token) == len(suffix) + 1 for token in last) == 256
+    ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    ends_word[[vocabulary[token] for token in last]] = True
     known: dict[bytes, bytes] = {}
 
+    def tokenized(words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its ids. Words of letters go as one text, which takes half
+        the time: the last token of each, and no other, has the suffix."""
+        letters = [w for w in words if LETTERS.fullmatch(w)] if marks_ends else []
+        others = list(set(words).difference(letters))
+        yield from zip(others, plain(others))
+        text = b" ".join(letters).decode()
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends, joined = (4 * (np.flatnonzero(ends_word[ids]) + 1)).tolist(), ids.tobytes()
+        yield from zip(letters, (joined[a:b] for a, b in zip([0, *ends], ends)), strict=True)
+
     def runs(text: bytes) -> list[bytes]:
         # Names of special tokens have a case of their own.
-        return text.split() if b"<|" in text else WORD_END.sub(b" ", text.lower()).split()
+        return text.split() if b"<|" in text else WORD_END.sub(rb" \g<0>", text.lower()).split()
 
     def by_word(texts: list[bytes]) -> list[bytes]:
         parts = [runs(text) for text in texts]
@@ -78,8 +98,7 @@ def text_encoder(tokenizer_file: str) -> Callable[[list[bytes]], list[bytes]]:
             known.clear()
         new = list(set().union(*parts).difference(known))
         for k in range(0, len(new), 10_000):
-            some = new[k : k + 10_000]
-            known.update(zip(some, plain(some)))
+            known.update(tokenized(new[k : k + 10_000]))
         return [b"".join(map(known.__getitem__, part)) for part in parts]
 
     return by_word

@@ -7,11 +7,13 @@ import os
 import re
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from labelcraft.llm import conversation_repair, fill_in_middle, token_counts
+from labelcraft.llm.encoding import text_encoder
 from labelcraft.sources import files
 
 SCHEMA = "doc_id long, text string, n int, output string, digest string, draw_0 int"
@@ -74,6 +76,16 @@ def test_token_counts_equal_the_library(spark, documents, tmp_path, name):
         assert (row["n_bytes"], row["n_tokens"]) == (len(text.encode()), count(text))
 
 
+def test_words_keep_their_ids_when_tokenized_together():
+    # Made-up words: plain, accented, upper-case, joined by signs, with digits, combining and other letters.
+    words = ["word", "Émile", "straße", "÷×", "don't", "a1b", "e\u0301te\u0301", "İz", "слово", "z", "ÿ", "x.y", "naïveté", "end.", "café$$$", "a'", "b-'s", "<|endoftext|>"]
+    texts = [" ".join(words), "", "  \n", "word, word. Ending.", *words]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    found = text_encoder(file)([text.encode() for text in texts])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_only_new_texts_are_tokenized(spark, documents, tmp_path):
     file, other = (os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json") for name in ("word_bpe_49k", "byte_bpe_50k"))
     cache = str(tmp_path)
