@@ -7,10 +7,14 @@ and comparing neighbours. Most suffixes are unique and never leave their task:
 1. From every 50 bytes at least one 28-byte *anchor* is chosen, the one with
    the smallest hash, so equal strings choose equal anchors. A fixed-size bit
    map records the anchors that several texts have.
-2. Only suffixes whose anchor is in the map are named. Each task first
-   settles those that repeat among its own documents and passes one for each
-   name on; the rest are sorted by name in partitions of bounded size.
-3. Documents drop all bytes that their repeated strings cover.
+2. Only suffixes whose anchor is in the map go on, in *pieces*: suffixes that
+   follow each other in a text mostly share their anchor, and so travel as one
+   short stretch of text. Equal suffixes have equal anchors, which decide on the
+   partition. A few anchors that very many texts have would fill one partition;
+   their suffixes travel singly and are spread by name.
+3. Each task first settles whole pieces that repeat among its own documents; the
+   suffixes of all others are named and sorted in partitions of bounded size.
+4. Documents drop all bytes that their repeated strings cover.
 
 Whole copies of a text are told apart beforehand by their digest.
 """
@@ -19,6 +23,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -41,7 +46,11 @@ PLACES_PER_BIT = 32
 PART_PLACES = MAP_BITS * PLACES_PER_BIT // MAP_PARTS
 BLOCK_BYTES = 1 << 20
 SORTED_AT_ONCE = 1_500_000
-SETTLED_AT_ONCE = 500_000
+SETTLED_BYTES = 1 << 25
+# Suffixes of anchors that at least this many documents have are spread by name.
+OFTEN = 10_000
+# In the packed places of a batch, the lower bits hold the logarithm of the number of documents.
+COUNT_BITS = 7
 MAX_BROADCAST_BYTES = 1 << 26
 NO_ID = np.iinfo(np.int64).max
 
@@ -95,8 +104,8 @@ def anchored_strings(names: Names, ends: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _anchor_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Anchors as places in the bit map, by part of the map; ``again`` marks
-    those that several documents of a batch have."""
+    """Anchors as places in the bit map, by part of the map, and about how many
+    documents of the batch have each."""
     for batch in batches:
         found = []
         for _, data, ends in _blocks(batch):
@@ -109,37 +118,35 @@ def _anchor_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found.append(places[distinct])
         places, counts = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_counts=True)
         cuts = np.searchsorted(places, np.arange(MAP_PARTS + 1) * PART_PLACES)
-        pack = lambda a, b: ((places[a:b] % PART_PLACES).astype(np.uint32) * 2 + (counts[a:b] > 1)).astype(np.uint32).tobytes()
-        yield pd.DataFrame({"part": range(MAP_PARTS), "places": [pack(a, b) for a, b in zip(cuts, cuts[1:])]})
+        packed_places = ((places % PART_PLACES << COUNT_BITS) + np.log2(counts).astype(np.int64)).astype(np.uint32)
+        yield pd.DataFrame({"part": range(MAP_PARTS), "places": [packed_places[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
 
 
 def _map_part(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One part of the bit map from the anchors of all batches, read in turn."""
+    """One part of the bit map from the anchors of all batches, read in turn,
+    and the bits of anchors that very many documents have."""
     once, again, part = np.zeros(PART_PLACES, dtype=bool), np.zeros(MAP_BITS // MAP_PARTS, dtype=bool), None
+    documents = np.zeros(len(again), dtype=np.int64)
     for rows in parts:
-        part = rows["part"].iloc[0]
+        part = int(rows["part"].iloc[0])
         for packed_places in rows["places"]:
             places = np.frombuffer(packed_places, dtype=np.uint32)
-            repeated, places = (places & 1).astype(bool), places >> 1
-            again[places[repeated | once[places]] // PLACES_PER_BIT] = True
+            counts, places = 1 << (places & ((1 << COUNT_BITS) - 1)).astype(np.int64), places >> COUNT_BITS
+            again[places[(counts > 1) | once[places]] // PLACES_PER_BIT] = True
             once[places] = True
-    yield pd.DataFrame({"part": [part], "bits": [np.packbits(again).tobytes()]})
+            np.add.at(documents, places // PLACES_PER_BIT, counts)
+    often = np.flatnonzero(documents >= OFTEN) + part * len(again)
+    yield pd.DataFrame({"part": [part], "bits": [np.packbits(again).tobytes()], "often": [often.tobytes()]})
 
 
-def repeated_anchor_map(texts: DataFrame) -> np.ndarray:
-    """A bit for each anchor that two or more of ``texts(text)`` have."""
+def repeated_anchor_map(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A bit for each anchor that two or more of ``texts(text)`` have, and the
+    places of the bits of those that very many have, in order."""
     parts = texts.select("text").mapInPandas(_anchor_parts, "part int, places binary")
-    rows = parts.groupBy("part").applyInPandas(_map_part, "part int, bits binary").toPandas()
+    rows = parts.groupBy("part").applyInPandas(_map_part, "part int, bits binary, often binary").toPandas().sort_values("part")
     found = dict(zip(rows["part"], rows["bits"]))
-    return np.frombuffer(b"".join(found.get(k, bytes(MAP_BITS // MAP_PARTS // 8)) for k in range(MAP_PARTS)), dtype=np.uint8)
-
-
-def _by_document(ids: np.ndarray, digests: np.ndarray, at: np.ndarray) -> list[tuple[int, int, bytes]]:
-    """Positions grouped by document."""
-    order = np.lexsort((digests, ids))
-    ids, digests, at = ids[order], digests[order], at[order].astype(np.uint32)
-    cuts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1) | np.diff(digests, prepend=digests[:1])) if len(ids) else np.zeros(0, np.int64)
-    return [(int(ids[a]), int(digests[a]), at[a:b].tobytes()) for a, b in zip(cuts, [*cuts[1:], len(ids)])]
+    bits = np.frombuffer(b"".join(found.get(k, bytes(MAP_BITS // MAP_PARTS // 8)) for k in range(MAP_PARTS)), dtype=np.uint8)
+    return bits, np.frombuffer(b"".join(rows["often"]), dtype=np.int64)
 
 
 def _settled(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,90 +159,138 @@ def _settled(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order[later], order[~later]
 
 
-def _packed_places(owners: np.ndarray, places: np.ndarray) -> bytes:
-    """Owner and place of suffixes in text order, as compressed steps."""
-    return zlib.compress(np.diff((owners.astype(np.int64) << 32) | places, prepend=0).tobytes(), 1)
+def _spans(docs: np.ndarray, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
+    """Stretches of documents, given in text order, with those that touch joined."""
+    fresh = (np.diff(owners, prepend=-1) != 0) | (starts > np.concatenate([ends[:1], ends[:-1]]))
+    last = np.append(fresh[1:], True)[: len(fresh)]
+    return pd.DataFrame({"id": docs[owners[fresh], 0], "digest": docs[owners[fresh], 1], "start": starts[fresh], "end": ends[last]})
+
+
+def _compressed(values: np.ndarray) -> bytes:
+    return zlib.compress(values.tobytes(), 1)
+
+
+def _restored(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), kind)
+
 
+def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of stretches that begin at ``starts``, one after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
-def _short_names(names: np.ndarray) -> bytes:
-    """The upper seven bytes of names; the lowest decided on the partition."""
-    return names.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 1:].tobytes()
 
+class Pieces(NamedTuple):
+    """Stretches of a block of texts in which repeated anchors begin suffixes."""
 
-def _long_names(short: bytes) -> np.ndarray:
-    names = np.zeros((len(short) // 7, 8), dtype=np.uint8)
-    names[:, 1:] = np.frombuffer(short, dtype=np.uint8).reshape(-1, 7)
-    return names.view("<u8").ravel()
+    data: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray  # of suffixes
+    keys: np.ndarray  # equal for equal suffixes
+    names: np.ndarray  # of the whole stretch
+    owners: np.ndarray
+    places: np.ndarray  # in the document
+
+
+def _pieces(rows: pd.DataFrame, data: np.ndarray, ends: np.ndarray, bits: np.ndarray, often: np.ndarray) -> Pieces:
+    named = Names(data)
+    starts, anchors, owners = anchored_strings(named, ends)
+    spots = (anchors % np.uint64(MAP_BITS * PLACES_PER_BIT) // np.uint64(PLACES_PER_BIT)).astype(np.int64)
+    repeated = np.flatnonzero((bits[spots >> 3] >> (7 - (spots & 7)).astype(np.uint8)) & 1)
+    starts, anchors, owners, spots = starts[repeated], anchors[repeated], owners[repeated], spots[repeated]
+    fresh = (np.diff(starts, prepend=-2) != 1) | (np.diff(anchors, prepend=anchors[:1]) != 0)
+    single = np.isin(spots[fresh], often)
+    first = np.flatnonzero(fresh | single[np.cumsum(fresh) - 1])
+    counts = np.diff(first, append=len(starts))
+    single = np.isin(spots[first], often)
+    starts, anchors, owners = starts[first], anchors[first], owners[first]
+    names = named.at(starts, counts + MIN_BYTES - 1)
+    begins = np.concatenate([[0], ends[:-1]])
+    return Pieces(data, starts, counts, np.where(single, names, anchors), names, rows["place"].to_numpy()[owners], starts - begins[owners])
 
 
 def _suspects(known, partitions: int) -> Callable:
-    """Repeated suffixes that a task settles by itself, and the first of each
-    name for the partition that sorts it."""
-
-    def settled(names: list[np.ndarray], owners: list[np.ndarray], places: list[np.ndarray], docs: np.ndarray) -> pd.DataFrame:
-        names, owners, places = map(np.concatenate, (names, owners, places))
-        later, first = _settled(names, docs[owners, 0])
-        rows = [(d % partitions, i, d, p, None, None) for i, d, p in _by_document(*docs[owners[later]].T, places[later])]
-        # In text order, neighbours share their document and compress well.
-        first = np.sort(first)
-        part = (names[first] % np.uint64(partitions)).astype(np.int64)
+    """Repeated pieces that a task settles by itself, and the first of each
+    for the partition that sorts its suffixes."""
+
+    def settled(blocks: list[Pieces], docs: np.ndarray) -> pd.DataFrame:
+        data, starts, counts, keys, names, owners, places = map(np.concatenate, zip(*blocks))
+        sizes = counts + MIN_BYTES - 1
+        later, first = map(np.sort, _settled(names, docs[owners, 0]))
+        done = _spans(docs, owners[later], places[later], places[later] + sizes[later])
+        rows = [(int(docs[0, 1]) % partitions, None, _compressed(done.to_numpy(np.int64)), None, None)] if len(done) else []
+        part = (keys[first] % np.uint64(partitions)).astype(np.int64)
+        # In text order, neighbours are alike and compress well.
         first = first[np.argsort(part, kind="stable")]
         cuts = np.searchsorted(np.sort(part), np.arange(partitions + 1))
         for k, own in ((k, first[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a):
             present, owner = np.unique(owners[own], return_inverse=True)
-            rows.append((k, 0, 0, _packed_places(owner, places[own]), _short_names(names[own]), docs[present].tobytes()))
+            text, steps = data[_stretches(starts[own], sizes[own])], np.diff((owner.astype(np.int64) << 32) | places[own], prepend=0)
+            rows.append((k, *map(_compressed, (text, steps, counts[own], docs[present].T))))
         return pd.DataFrame(rows, columns=COLUMNS)
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = known.value
+        bits, often = known.value
         for batch in batches:
-            docs, held = batch[["id", "digest"]].to_numpy(np.int64), ([], [], [])
+            docs, held, size = batch[["id", "digest"]].to_numpy(np.int64), [], 0
             for rows, data, ends in _blocks(batch):
-                begins = np.concatenate([[0], ends[:-1]])
-                named = Names(data)
-                starts, values, owner = anchored_strings(named, ends)
-                spot = values % np.uint64(MAP_BITS * PLACES_PER_BIT) // np.uint64(PLACES_PER_BIT)
-                repeated = (bits[spot >> np.uint64(3)] >> (7 - (spot & np.uint64(7))).astype(np.uint8)) & 1 == 1
-                starts, owner = starts[repeated], owner[repeated]
-                for values, into in zip((named.at(starts, MIN_BYTES), rows["place"].to_numpy()[owner], starts - begins[owner]), held):
-                    into.append(values)
-                if sum(map(len, held[0])) > SETTLED_AT_ONCE:
-                    yield settled(*held, docs)
-                    held = ([], [], [])
-            if held[0]:
-                yield settled(*held, docs)
+                pieces = _pieces(rows, data, ends, bits, often)
+                held.append(pieces._replace(starts=pieces.starts + size))
+                size += len(data)
+                if size > SETTLED_BYTES:
+                    yield settled(held, docs)
+                    held, size = [], 0
+            if held:
+                yield settled(held, docs)
 
     return suspects
 
 
-COLUMNS = ["part", "id", "digest", "places", "names", "documents"]
+COLUMNS = ["part", "text", "places", "counts", "documents"]
+
+
+def _suffix_names(text: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """Names of all suffixes of pieces that lie one after another in ``text``."""
+    ends = np.cumsum(counts + MIN_BYTES - 1)
+    for _, block in pd.Series(range(len(counts))).groupby(ends // BLOCK_BYTES):
+        a, b = block.iloc[0], block.iloc[-1] + 1
+        starts = ends[a:b] - counts[a:b] - MIN_BYTES + 1
+        yield Names(text[starts[0] : ends[b - 1]]).at(_stretches(starts - starts[0], counts[a:b]), MIN_BYTES)
 
 
 def _sorted_part(rows: pd.DataFrame) -> pd.DataFrame:
-    """Repeated suffixes of one partition, beside those that were settled before."""
-    done, rows = rows[rows["names"].isna()], rows[rows["names"].notna()]
-    found = list(done[["id", "digest", "places"]].itertuples(index=False, name=None))
+    """Repeated stretches of one partition, beside those that were settled before."""
+    done, rows = rows[rows["text"].isna()], rows[rows["text"].notna()]
+    found = [pd.DataFrame(_restored(x).reshape(-1, 4), columns=SPAN) for x in done["places"]]
     if len(rows):
-        docs = [np.frombuffer(x, dtype=np.int64).reshape(-1, 2) for x in rows["documents"]]
-        first = np.cumsum([0, *map(len, docs)])
-        steps = [np.cumsum(np.frombuffer(zlib.decompress(x), dtype=np.int64)) for x in rows["places"]]
-        owners, places = np.concatenate([(x >> 32) + n for x, n in zip(steps, first)]), np.concatenate(steps) & 0xFFFFFFFF
-        docs, names = np.concatenate(docs), np.concatenate([_long_names(x) for x in rows["names"]])
-        later, _ = _settled(names, docs[owners, 0])
-        found += _by_document(*docs[owners[later]].T, places[later])
-    return pd.DataFrame(found, columns=["id", "digest", "places"])
+        docs, names, owners, places, first = [], [], [], [], 0
+        for text, steps, counts, documents in rows[["text", "places", "counts", "documents"]].itertuples(index=False, name=None):
+            counts, at = _restored(counts), np.cumsum(_restored(steps))
+            names += _suffix_names(_restored(text, np.uint8), counts)
+            owners.append(np.repeat((at >> 32) + first, counts))
+            places.append(_stretches(at & 0xFFFFFFFF, counts))
+            docs.append(_restored(documents).reshape(2, -1).T)
+            first += len(docs[-1])
+        docs, names, owners, places = map(np.concatenate, (docs, names, owners, places))
+        later = np.sort(_settled(names, docs[owners, 0])[0])
+        found.append(_spans(docs, owners[later], places[later], places[later] + MIN_BYTES))
+    return pd.concat(found)
+
+
+SPAN = ["id", "digest", "start", "end"]
 
 
 @F.pandas_udf(BinaryType())
-def _runs(places: pd.Series) -> pd.Series:
-    """Starts and ends of the bytes that repeated strings cover, from their starts."""
+def _runs(spans: pd.Series) -> pd.Series:
+    """Starts and ends of the bytes that repeated strings cover, from stretches
+    of them as ``start << 32 | end``."""
 
     def merged(found: np.ndarray) -> bytes:
-        starts = np.sort(np.frombuffer(b"".join(found), dtype=np.uint32).astype(np.int64))
-        apart = np.diff(starts) > MIN_BYTES
-        return np.stack([starts[np.append(True, apart)], starts[np.append(apart, True)] + MIN_BYTES], axis=1).tobytes()
+        found = np.sort(found)
+        starts, ends = found >> 32, np.maximum.accumulate(found & 0xFFFFFFFF)
+        apart = starts[1:] > ends[:-1]
+        return np.stack([starts[np.append(True, apart)], ends[np.append(apart, True)]], axis=1).tobytes()
 
-    return places.map(merged)
+    return spans.map(merged)
 
 
 def _cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
@@ -272,10 +327,10 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     known = spark.sparkContext.broadcast(repeated_anchor_map(originals))
     size = originals.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(size // (4 * SORTED_AT_ONCE)) + 1
-    schema = "part long, id long, digest long, places binary, names binary, documents binary"
-    found = originals.mapInPandas(_suspects(known, partitions), schema)
-    repeated = found.groupBy("part").applyInPandas(_sorted_part, "id long, digest long, places binary")
-    repeated = repeated.groupBy("id", "digest").agg(F.collect_list("places").alias("places")).select("id", "digest", _runs("places").alias("runs"))
+    found = originals.mapInPandas(_suspects(known, partitions), "part long, text binary, places binary, counts binary, documents binary")
+    repeated = found.groupBy("part").applyInPandas(_sorted_part, "id long, digest long, start long, end long")
+    spans = F.collect_list(F.shiftleft("start", 32).bitwiseOR(F.col("end")))
+    repeated = repeated.groupBy("id", "digest").agg(spans.alias("spans")).select("id", "digest", _runs("spans").alias("runs"))
     marks = stored(repeated.unionByName(copies.select("id", "digest", F.lit(b"").alias("runs"))))
     marked = marks.agg(F.sum(F.octet_length("runs") + 64)).first()[0] or 0
     marks = F.broadcast(marks) if marked <= MAX_BROADCAST_BYTES else marks

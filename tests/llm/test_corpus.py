@@ -7,8 +7,10 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -326,6 +328,27 @@ def test_repeated_passages_equal_a_direct_search(documents, texts):
     assert by_id(result, "kept", "n_bytes", "n_removed", "n_spans") == expected
 
 
+def test_few_rows_carry_repeated_passages():
+    """Rows between tasks follow the repeated stretches, not documents times partitions."""
+    random = np.random.default_rng(3)
+    shared = "".join(random.choice(list("abcdefgh "), 4000))
+    # Made-up texts: one long stretch that all share, between words of their own.
+    batch = pd.DataFrame({"id": range(20), "digest": range(20), "text": [f"{k} start {shared} end {k}" for k in range(20)]})
+    known = SimpleNamespace(value=(np.full(repeated_passages.MAP_BITS // 8, 255, np.uint8), np.zeros(0, np.int64)))
+    sent = pd.concat(repeated_passages._suspects(known, 50)([batch]))
+    assert len(sent) <= 51
+    found = pd.concat([repeated_passages._sorted_part(rows) for _, rows in sent.groupby("part")])
+    assert set(found["id"]) == set(range(1, 20)) and len(found) < 19 * 10
+
+
+def test_passages_of_very_common_anchors(documents, monkeypatch):
+    usual = {r["doc_id"]: r for r in repeated_passages.without_repeated_passages(documents).collect()}
+    places = np.arange(0, repeated_passages.MAP_BITS, 2)
+    found = repeated_passages.repeated_anchor_map
+    monkeypatch.setattr(repeated_passages, "repeated_anchor_map", lambda texts: (found(texts)[0], places[: 1 << 20]))
+    assert {r["doc_id"]: r for r in repeated_passages.without_repeated_passages(documents).collect()} == usual
+
+
 def test_packing_round_trip(documents, texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
