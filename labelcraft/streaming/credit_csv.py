@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from labelcraft.sources.csv import CREDIT_SCHEMA, parse_delimited
 from labelcraft.sources.lines import number_lines
 from labelcraft.streaming.sinks import write_batch_once
+from labelcraft.streaming.sources import file_stream
 
 
 # A file name is remembered this long after newer files came; Spark's own default is a week.
@@ -31,14 +32,14 @@ def start_credit_csv_stream(
     quarantine: str,
     checkpoint: str,
     schema: StructType = CREDIT_SCHEMA,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest query; with ``available_now`` it stops by itself once
     every file present at start has been processed."""
     lines = (
-        spark.readStream.format("text")
-        .option("maxFilesPerTrigger", files_per_batch)
+        file_stream(spark, files_per_batch)
+        .format("text")
         .option("maxFileAge", REMEMBERED)
         .load(landing)
         .select(

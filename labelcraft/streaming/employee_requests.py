@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labelcraft.plans.employees import FIELDS, parse_requests
 from labelcraft.streaming.sinks import write_batch_once
+from labelcraft.streaming.sources import file_stream
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, body string"
 
@@ -25,10 +26,10 @@ def start_employee_request_stream(
     store: str,
     quarantine: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    requests = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    requests = file_stream(spark, files_per_batch).schema(REQUEST_SCHEMA).parquet(source)
 
     def append(batch, batch_id: int) -> None:
         parsed = parse_requests(batch).persist()

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from labelcraft.functions.text import tokenize_words
 from labelcraft.plans.headlines import KEY, load_scorer, score_with
 from labelcraft.streaming.sinks import write_batch_once
+from labelcraft.streaming.sources import file_stream
 
 HEADLINE_TABLE_SCHEMA = (
     "line_id bigint, file_name string, line_no int, article_link string, headline string, is_sarcastic int"
@@ -27,10 +28,10 @@ def start_headline_scoring_stream(
     model_version: str,
     out: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    stream = spark.readStream.schema(HEADLINE_TABLE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = file_stream(spark, files_per_batch).schema(HEADLINE_TABLE_SCHEMA).parquet(source)
     scorer = load_scorer(spark, model_version)
 
     def score(batch, batch_id: int) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labelcraft.plans.scores import weekly_health
 from labelcraft.streaming.sinks import last_batch, write_batch_once
+from labelcraft.streaming.sources import file_stream
 
 SCORE_SCHEMA = (
     "prediction_id bigint, model_name string, role string, model_version int, dataset string, "
@@ -24,9 +25,9 @@ REPORT_SCHEMA = "model_name string, role string, week date, scores bigint, missi
 
 
 def start_model_health_stream(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    scores = spark.readStream.schema(SCORE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    scores = file_stream(spark, files_per_batch).schema(SCORE_SCHEMA).parquet(source)
 
     def publish(report: DataFrame, batch_id: int) -> None:
         write_batch_once(spark, report.coalesce(1), table, batch_id)
