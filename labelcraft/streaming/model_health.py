@@ -30,7 +30,8 @@ def start_model_health_stream(
     scores = file_stream(spark, files_per_batch).schema(SCORE_SCHEMA).parquet(source)
 
     def publish(report: DataFrame, batch_id: int) -> None:
-        write_batch_once(spark, report.coalesce(1), table, batch_id)
+        # Only finished rows are brought together: with coalesce, one task would hold the totals of all partitions at once.
+        write_batch_once(spark, report.repartition(1), table, batch_id)
 
     writer = weekly_health(scores).writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")

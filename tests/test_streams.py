@@ -24,3 +24,15 @@ def test_small_files_share_a_batch(spark, tmp_path):
     assert sorted(r["scores"] for r in read_model_health(spark, table).collect()) == [10, 10, 10]
     start_model_health_stream(spark, source, f"{table}_2", f"{tmp_path}/two", files_per_batch=2).awaitTermination()
     assert len([n for n in files.list_names(spark, f"{table}_2") if n.startswith("batch_id=")]) == 3
+
+
+def test_weekly_totals_are_not_kept_by_one_task(spark, tmp_path):
+    source, table = f"{tmp_path}/in", f"{tmp_path}/report"
+    _scores(spark, source, 30, 1)
+    query = start_model_health_stream(spark, source, table, f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = {tracker.getStageInfo(s).numTasks for job in jobs for s in job.stageIds if tracker.getStageInfo(s)}
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) in tasks
+    assert len([n for n in files.list_names(spark, f"{table}/batch_id=0") if n.startswith("part-")]) == 1
